@@ -111,3 +111,14 @@ def report_bundle(spark: SparkSession, tables: Mapping[str, DataFrame], path: st
 def col_or_null(df: DataFrame, name: str, dtype: str) -> Column:
     """``name`` when ``df`` has it, else a typed NULL: lets a job accept an input lacking an optional column."""
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype).alias(name)
+
+
+def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether a readable table exists at ``path`` (a missing path is the only error tolerated)."""
+    try:
+        spark.read.format(fmt).load(path).inputFiles()
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return False
+        raise
+    return True
