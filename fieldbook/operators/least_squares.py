@@ -100,23 +100,19 @@ def _solve(terms: tuple[str, ...], xtx: np.ndarray, xty: np.ndarray, yty: float,
     return LinearFit(terms, tuple(float(v) for v in beta), se, n, rss)
 
 
-def fit_linear(
-    df: DataFrame,
-    y: Column,
-    features: Mapping[str, Column],
-    by: Sequence[str] = (),
-    min_rows: int = 0,
-) -> dict[tuple, LinearFit]:
-    """Least squares of ``y`` on an intercept and ``features``, one fit per group of ``by``.
-
-    Rows with any missing value among y and the features are left out. The cross-products of all groups
-    come from one aggregation job; each group's p x p system is solved on the driver (p is the number of
-    terms, so this is small whatever the row count). A group with fewer than ``min_rows`` rows, or a
-    singular system, gets a fit with no coefficients. Keys of the result are tuples of the ``by`` values.
-    """
-    names = ("(Intercept)",) + tuple(features)
-    cols = [F.lit(1.0)] + [c.cast("double") for c in features.values()]
-    yy = y.cast("double")
+def linear_sums(
+    df: DataFrame, y: Column, features: Mapping[str, Column], by: Sequence[str] = ()
+) -> dict[tuple, tuple[np.ndarray, np.ndarray, float, int]]:
+    """Cross-product sums (X'X, X'y, y'y, n) of an intercept and ``features`` per group of ``by``, from
+    one aggregation job. Rows with any missing value among y and the features are left out. Sums are
+    additive, so fits on unions of groups (all folds but one, say) need no further pass."""
+    # Evaluate y and the features once per row as columns, so that the p^2 sums refer to plain columns
+    # and the generated code stays small however large the expressions are.
+    named = df.select(
+        *by, y.cast("double").alias("_y"), *[c.cast("double").alias(f"_x{i}") for i, c in enumerate(features.values(), 1)]
+    )
+    cols = [F.lit(1.0)] + [F.col(f"_x{i}") for i in range(1, len(features) + 1)]
+    yy = F.col("_y")
     complete = yy.isNotNull() & ~F.isnan(yy)
     for c in cols[1:]:
         complete = complete & c.isNotNull() & ~F.isnan(c)
@@ -124,18 +120,38 @@ def fit_linear(
     sums = [F.count(F.lit(1)).alias("n"), F.sum(yy * yy).alias("yy")]
     sums += [F.sum(cols[i] * yy).alias(f"xy{i}") for i in range(p)]
     sums += [F.sum(cols[i] * cols[j]).alias(f"xx{i}_{j}") for i in range(p) for j in range(i, p)]
-    rows = df.where(complete).groupBy(*by).agg(*sums).collect()
-    fits: dict[tuple, LinearFit] = {}
-    for r in rows:
-        n = int(r["n"])
+    out = {}
+    for r in named.where(complete).groupBy(*by).agg(*sums).collect():
         xtx = np.zeros((p, p))
         for i in range(p):
             for j in range(i, p):
                 xtx[i, j] = xtx[j, i] = r[f"xx{i}_{j}"] or 0.0
         xty = np.array([r[f"xy{i}"] or 0.0 for i in range(p)])
-        key = tuple(r[k] for k in by)
-        fits[key] = _solve(names, xtx, xty, float(r["yy"] or 0.0), n, min_rows)
-    return fits
+        out[tuple(r[k] for k in by)] = (xtx, xty, float(r["yy"] or 0.0), int(r["n"]))
+    return out
+
+
+def solve_sums(terms: Sequence[str], sums: tuple[np.ndarray, np.ndarray, float, int], min_rows: int = 0) -> LinearFit:
+    """The least-squares fit from its cross-product sums (see ``linear_sums``)."""
+    xtx, xty, yty, n = sums
+    return _solve(("(Intercept)",) + tuple(terms), xtx, xty, yty, n, min_rows)
+
+
+def fit_linear(
+    df: DataFrame,
+    y: Column,
+    features: Mapping[str, Column],
+    by: Sequence[str] = (),
+    min_rows: int = 0,
+) -> dict[tuple, LinearFit]:
+    """Least squares of ``y`` on an intercept and ``features``, one fit per group of ``by``.
+
+    The cross-products of all groups come from one aggregation job; each group's p x p system is solved
+    on the driver (p is the number of terms, so this is small whatever the row count). A group with fewer
+    than ``min_rows`` rows, or a singular system, gets a fit with no coefficients. Keys of the result are
+    tuples of the ``by`` values.
+    """
+    return {k: solve_sums(tuple(features), v, min_rows) for k, v in linear_sums(df, y, features, by).items()}
 
 
 def fit_one(df: DataFrame, y: Column, features: Mapping[str, Column], min_rows: int = 0) -> LinearFit:

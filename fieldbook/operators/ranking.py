@@ -4,6 +4,7 @@
 partitioned on the sort key (Spark samples the key to choose the boundaries), numbered within each range,
 and offset by the counts of all earlier ranges: a small table of one row per range, broadcast back.
 The sort key must be unique (add a tie-breaking key), so that equal values cannot pile into one range.
+The range-partitioned rows are checkpointed once (eagerly), which also cuts the lineage behind them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n_parts, *order_cols).withColumn("_range", F.spark_partition_id())
+    # Range boundaries come from a sample of the input; materialising the ranged rows once (a reliable
+    # checkpoint in the shared folder) makes the numbering and the range sizes read the same assignment.
+    ranged = df.repartitionByRange(n_parts, *order_cols).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
     )
@@ -33,3 +36,35 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
         .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint"))
         .drop("_range", "_local", "_offset")
     )
+
+
+def exact_quantiles(df: DataFrame, name: str, value: str, key: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles (linear interpolation at position p(n - 1)) of ``value`` for every ``name`` group.
+
+    Rows are numbered once over (name, value, key) by ``global_row_number`` (so no group is sorted in one
+    task), each group's rank is its global number minus the sizes of the groups before it, and the values
+    at the two ranks around each position are picked out with a filter and weighted. ``key`` must make
+    (name, value, key) unique. Returns one row per group: ``name``, n and ``q0``, ``q1``, ... in ``probs``
+    order. NULL values are ignored.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(name, value, key)
+    ranked = global_row_number(rows, [F.col(name), F.col(value), F.col(key)], "_i")
+    sizes = rows.groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    offsets = sizes.select(
+        name, "n",
+        F.coalesce(F.sum("n").over(Window.orderBy(name).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+    )
+    local = ranked.join(F.broadcast(offsets), name).select(name, value, "n", (F.col("_i") - F.col("_off")).alias("_r"))
+    near = F.lit(False)
+    picks = []
+    for j, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        lo = F.floor(pos)
+        near = near | F.col("_r").between(lo + 1, lo + 2)
+        weight = (
+            F.when(F.col("_r") == lo + 1, F.lit(1.0) - (pos - lo))
+            .when(F.col("_r") == lo + 2, pos - lo)
+            .otherwise(F.lit(0.0))
+        )
+        picks.append(F.sum(weight * F.col(value)).alias(f"q{j}"))
+    return local.where(near).groupBy(name).agg(F.first("n").alias("n"), *picks)
