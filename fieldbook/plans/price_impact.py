@@ -11,6 +11,7 @@ partitioning.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 import numpy as np
@@ -424,42 +425,158 @@ def _close(a, b, tol) -> bool:
     return a is not None and b is not None and tol is not None and abs(a - b) <= tol
 
 
-def refute_random_cause(clean: DataFrame, seed: int = SEED) -> DataFrame:
-    """Re-estimate with a standard-normal noise covariate; passes when the effect moves by at most
-    10% of itself plus two standard errors of the adjusted estimate."""
-    original, se = average_effects(Design(clean))
-    noisy = Design(clean, extra={"noise": keyed_normal("trade_id", seed, "noise")})
-    refuted, _ = average_effects(noisy)
-    passed = {
+def placebo_treatment(clean: DataFrame, seed: int = SEED) -> Column:
+    """A random treatment equal to 1 with the observed treated share, keyed on (seed, trade_id)."""
+    share = clean.agg(F.avg("treated")).first()[0] or 0.0
+    return (keyed_uniform("trade_id", seed, "placebo") < F.lit(float(share))).cast("int")
+
+
+def refuted_random_cause(clean: DataFrame, seed: int = SEED) -> tuple[dict, float | None]:
+    """Average effects with a standard-normal noise covariate added, and the adjusted estimate's error."""
+    return average_effects(Design(clean, extra={"noise": keyed_normal("trade_id", seed, "noise")}))
+
+
+def refuted_placebo(clean: DataFrame, seed: int = SEED) -> tuple[dict, float | None]:
+    """Average effects with the treatment replaced by a placebo, and the placebo adjusted error."""
+    return average_effects(Design(clean.withColumn("treated", placebo_treatment(clean, seed))))
+
+
+def refuted_subset(clean: DataFrame, fraction: float = 0.8, seed: int = SEED) -> tuple[dict, float | None]:
+    """Average effects on a keyed random subset, and the subset's adjusted error."""
+    return average_effects(Design(clean.where(keyed_uniform("trade_id", seed, "subset") < F.lit(fraction))))
+
+
+def _random_cause_passed(original: dict, refuted: dict, se: float | None) -> dict:
+    return {
         e: original[e] is not None and _close(refuted[e], original[e], 0.1 * abs(original[e]) + 2 * (se or 0.0))
         for e in ESTIMATORS
     }
-    return clean.sparkSession.createDataFrame(_refutation_rows(original, refuted, passed), _REFUTATION_SCHEMA)
 
 
-def placebo_treatment(clean: DataFrame, seed: int = SEED) -> Column:
-    """A random treatment equal to 1 with the observed treated share, keyed on (seed, trade_id)."""
-    share = clean.agg(F.avg("treated")).first()[0] or 0.0
-    return (keyed_uniform("trade_id", seed, "placebo") < F.lit(float(share))).cast("int")
+def _placebo_passed(refuted: dict, se: float | None) -> dict:
+    return {e: _close(refuted[e], 0.0, 3 * se if se is not None else None) for e in ESTIMATORS}
+
+
+def _subset_passed(original: dict, refuted: dict, se: float | None) -> dict:
+    return {e: _close(refuted[e], original[e], 3 * se if se is not None else None) for e in ESTIMATORS}
+
+
+def refute_random_cause(clean: DataFrame, seed: int = SEED) -> DataFrame:
+    """Re-estimate with a standard-normal noise covariate; passes when the effect moves by at most
+    10% of itself plus two standard errors of the adjusted estimate."""
+    original, se = average_effects(Design(clean))
+    refuted, _ = refuted_random_cause(clean, seed)
+    rows = _refutation_rows(original, refuted, _random_cause_passed(original, refuted, se))
+    return clean.sparkSession.createDataFrame(rows, _REFUTATION_SCHEMA)
 
 
 def refute_placebo(clean: DataFrame, seed: int = SEED) -> DataFrame:
     """Re-estimate with a placebo treatment; passes when the effect is within three standard errors of 0."""
     original, _ = average_effects(Design(clean))
-    fake = clean.withColumn("treated", placebo_treatment(clean, seed))
-    refuted, se = average_effects(Design(fake))
-    passed = {e: _close(refuted[e], 0.0, 3 * se if se is not None else None) for e in ESTIMATORS}
-    return clean.sparkSession.createDataFrame(_refutation_rows(original, refuted, passed), _REFUTATION_SCHEMA)
+    refuted, se = refuted_placebo(clean, seed)
+    rows = _refutation_rows(original, refuted, _placebo_passed(refuted, se))
+    return clean.sparkSession.createDataFrame(rows, _REFUTATION_SCHEMA)
 
 
 def refute_subset(clean: DataFrame, fraction: float = 0.8, seed: int = SEED) -> DataFrame:
     """Re-estimate on a keyed random subset; passes when the effect moves by at most three standard
     errors of the adjusted estimate on the subset."""
     original, _ = average_effects(Design(clean))
-    part = clean.where(keyed_uniform("trade_id", seed, "subset") < F.lit(fraction))
-    refuted, se = average_effects(Design(part))
-    passed = {e: _close(refuted[e], original[e], 3 * se if se is not None else None) for e in ESTIMATORS}
-    return clean.sparkSession.createDataFrame(_refutation_rows(original, refuted, passed), _REFUTATION_SCHEMA)
+    refuted, se = refuted_subset(clean, fraction, seed)
+    rows = _refutation_rows(original, refuted, _subset_passed(original, refuted, se))
+    return clean.sparkSession.createDataFrame(rows, _REFUTATION_SCHEMA)
+
+
+def _two_sided_normal_p(z: float | None) -> float | None:
+    return None if z is None or math.isnan(z) else math.erfc(abs(z) / math.sqrt(2.0))
+
+
+def refutation_results(clean: DataFrame, seed: int = SEED) -> dict:
+    """Original average effects and the three refuted sets, each estimated once."""
+    original, se = average_effects(Design(clean))
+    noise, _ = refuted_random_cause(clean, seed)
+    placebo, se_placebo = refuted_placebo(clean, seed)
+    subset, se_subset = refuted_subset(clean, seed=seed)
+    return {
+        "original": original, "se": se, "random_cause": noise, "placebo": placebo,
+        "se_placebo": se_placebo, "subset": subset, "se_subset": se_subset,
+    }
+
+
+def refutation_tables(spark: SparkSession, r: dict) -> dict[str, DataFrame]:
+    """The three refutation tables from ``refutation_results``."""
+    o = r["original"]
+    return {
+        "refute_random_cause": spark.createDataFrame(
+            _refutation_rows(o, r["random_cause"], _random_cause_passed(o, r["random_cause"], r["se"])), _REFUTATION_SCHEMA),
+        "refute_placebo": spark.createDataFrame(
+            _refutation_rows(o, r["placebo"], _placebo_passed(r["placebo"], r["se_placebo"])), _REFUTATION_SCHEMA),
+        "refute_subset": spark.createDataFrame(
+            _refutation_rows(o, r["subset"], _subset_passed(o, r["subset"], r["se_subset"])), _REFUTATION_SCHEMA),
+    }
+
+
+def learner_comparison(clean: DataFrame, seed: int = SEED, by_condition: DataFrame | None = None,
+                       results: dict | None = None) -> DataFrame:
+    """One column per learner; rows: the average effect, the mean effect in each condition bin, the
+    three refuted effects and their p-values.
+
+    A refutation's p-value is two-sided for z = (refuted - expected) / se, where expected is 0 for the
+    placebo and the original effect otherwise, and se is the adjusted estimate's standard error in the
+    refuted data (the full data for the noise covariate). A small p-value flags a failed refutation.
+    """
+    spark = clean.sparkSession
+    r = refutation_results(clean, seed) if results is None else results
+    original = r["original"]
+
+    def z(value, expected, scale):
+        if value is None or expected is None or not scale:
+            return None
+        return (value - expected) / scale
+
+    rows = [("average_effect", *[original[n] for n in LEARNERS])]
+    for label in ("random_cause", "placebo", "subset"):
+        rows.append((f"{label}_effect", *[r[label][n] for n in LEARNERS]))
+    rows.append(("random_cause_p_value",
+                 *[_two_sided_normal_p(z(r["random_cause"][n], original[n], r["se"])) for n in LEARNERS]))
+    rows.append(("placebo_p_value", *[_two_sided_normal_p(z(r["placebo"][n], 0.0, r["se_placebo"])) for n in LEARNERS]))
+    rows.append(("subset_p_value",
+                 *[_two_sided_normal_p(z(r["subset"][n], original[n], r["se_subset"])) for n in LEARNERS]))
+    schema = "metric string, " + ", ".join(f"{n} double" for n in LEARNERS)
+    head = spark.createDataFrame(rows, schema)
+    bins = effect_by_condition(clean) if by_condition is None else by_condition
+    wide = bins.select(F.concat_ws("_", "condition", "bin").alias("metric"), "learner", "mean_effect").groupBy(
+        "metric"
+    ).pivot("learner", LEARNERS).agg(F.first("mean_effect"))
+    return head.unionByName(wide.select("metric", *[F.col(n).cast("double") for n in LEARNERS]))
+
+
+def price_impact_study(raw: DataFrame, out_dir: str, seed: int = SEED) -> DataFrame:
+    """The whole study: clean the prints (written with their quarantine), estimate the adjusted effect,
+    the propensity and the four learners' per-trade effects, break them down by condition, refute them,
+    and write every table under ``out_dir``. Returns the learner comparison table.
+
+    The cleaned table is written once and read back for every later step; each refutation is estimated
+    once and feeds both its own table and the comparison.
+    """
+    spark = raw.sparkSession
+    base = out_dir.rstrip("/")
+    clean = publish_trades(raw, base)
+    d = Design(clean)
+    adjusted_effect(clean).write.mode("overwrite").parquet(f"{base}/adjusted_effect")
+    clean.select("trade_id", "treated", propensity(d).alias("propensity")).write.mode("overwrite").parquet(
+        f"{base}/propensity_scores"
+    )
+    learner_effects(d).write.mode("overwrite").parquet(f"{base}/learner_effects")
+    effect_by_condition(clean).write.mode("overwrite").parquet(f"{base}/effect_by_condition")
+    bins = spark.read.parquet(f"{base}/effect_by_condition")
+    results = refutation_results(clean, seed)
+    for name, table in refutation_tables(spark, results).items():
+        table.write.mode("overwrite").parquet(f"{base}/{name}")
+    learner_comparison(clean, seed, by_condition=bins, results=results).write.mode("overwrite").parquet(
+        f"{base}/learner_comparison"
+    )
+    return spark.read.parquet(f"{base}/learner_comparison")
 
 
 # --------------------------------------------------------------------------------------------------
@@ -527,3 +644,11 @@ def refute_placebo_job(spark: SparkSession, root: str) -> DataFrame:
 
 def refute_subset_job(spark: SparkSession, root: str) -> DataFrame:
     return refute_subset(cleaned_trades(spark, root))
+
+
+def learner_comparison_job(spark: SparkSession, root: str) -> DataFrame:
+    return learner_comparison(cleaned_trades(spark, root))
+
+
+def price_impact_study_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_impact_study(read_table(spark, root, "trades"), scratch_path(spark, "price_impact_study"))

@@ -137,3 +137,15 @@ def test_refutations_hold_for_adjusted(clean):
         rows = {r["estimator"]: r for r in fn(clean).collect()}
         assert set(rows) == set(pi.ESTIMATORS)
         assert rows["adjusted"]["passed"], fn.__name__
+
+
+def test_comparison_and_study(spark, clean, sf001, tmp_out):
+    comp = {r["metric"]: r for r in pi.learner_comparison(clean).collect()}
+    assert len(comp) == 1 + 3 + 3 + 9
+    for n in pi.LEARNERS:
+        assert comp["average_effect"][n] is not None
+        assert 0.0 <= comp["placebo_p_value"][n] <= 1.0
+    study = pi.price_impact_study(pi.read_table(spark, sf001, "trades"), tmp_out)
+    assert study.count() == len(comp)
+    for name in ["trades_clean", "trades_quarantine", "adjusted_effect", "learner_effects", "refute_placebo"]:
+        assert spark.read.parquet(f"{tmp_out}/{name}").count() > 0
