@@ -38,3 +38,9 @@ latest AS (
 SELECT b.label, coalesce(l.new_values, b."values") AS "values", b.unit, l.new_id AS update_id
 FROM series_base b LEFT JOIN latest l USING (label)
 """
+
+SERIES_SORTED_SQL = """
+WITH v AS (SELECT label, unit, list_filter("values", lambda x: x IS NOT NULL) AS v FROM series_base)
+SELECT label, unit, list_sort(v) AS ascending, list_reverse_sort(v) AS descending
+FROM v
+"""

@@ -14,6 +14,7 @@ def test_series_jobs_match_sql(spark, request, root_name):
     root = request.getfixturevalue(root_name)
     assert_same(s.series_parse_job(spark, root), duck(q.SERIES_PARSE_SQL, root), ["update_id"])
     assert_same(s.series_stats_job(spark, root), duck(q.SERIES_STATS_SQL, root), ["label"])
+    assert_same(s.series_sorted_job(spark, root), duck(q.SERIES_SORTED_SQL, root), ["label"])
 
 
 def test_parse_rules(spark):
