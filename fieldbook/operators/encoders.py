@@ -1,16 +1,17 @@
 """Categorical encoders fitted with one aggregation pass over all encoded columns.
 
-Each encoder stacks the encoded columns into (column name, value) pairs, aggregates once, and joins the
-small per-value table back to the rows once per column. The per-value tables have one row per distinct
-category value (per fold for out-of-fold encodings), so the joins are broadcast by adaptive execution when
-they are small and shuffle otherwise; the fact table itself is never regrouped.
+Each encoder stacks the encoded columns into (column name, value) pairs and aggregates once, giving a
+small per-value table (one row per distinct category value, per fold for out-of-fold encodings). The table
+is attached to the rows in one step: when its size, counted first, is within ``MAP_LOOKUP_LIMIT`` entries
+it becomes one row of maps (one map per encoded column) broadcast to every task, so the rows are neither
+shuffled nor regrouped; a larger table is joined column by column instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,10 +20,43 @@ def _stacked(df: DataFrame, cols: Sequence[str], extra: Sequence[str] = ()) -> D
     return df.select(*extra, pairs.alias("_p")).select(*extra, "_p.name", "_p.value")
 
 
+# Largest per-value table attached as broadcast maps rather than by joins.
+MAP_LOOKUP_LIMIT = 1_000_000
+
+
+def _map_key(value: Column, extra: Sequence[Column]) -> Column:
+    if not extra:
+        return value
+    return F.struct(value.alias("k0"), *[e.alias(f"k{i + 1}") for i, e in enumerate(extra)])
+
+
 def attach_lookup(rows: DataFrame, table: DataFrame, cols: Sequence[str], value_col: str, suffix: str,
-                  key_extra: Sequence[str] = ()) -> DataFrame:
-    """For each column c, join ``table``'s rows named c on (value = c, *key_extra) and add
-    ``<c><suffix>`` from ``value_col``; a missing or unmatched value gives NULL."""
+                  key_extra: Sequence[str] = (), limit: int = MAP_LOOKUP_LIMIT) -> DataFrame:
+    """For each column c, look up ``table``'s rows named c by (value = c, *key_extra) and add
+    ``<c><suffix>`` from ``value_col``; a missing or unmatched value gives NULL.
+
+    ``table`` must hold one row per (name, value, *key_extra). It is cached and counted; within ``limit``
+    rows it is attached as one broadcast row of maps, beyond it by one left join per column.
+    """
+    table = table.persist()
+    if table.count() > limit:
+        return _attach_by_join(rows, table, cols, value_col, suffix, key_extra)
+    entry = F.struct(
+        _map_key(F.col("value"), [F.col(k) for k in key_extra]).alias("k"), F.col(value_col).alias("v")
+    )
+    maps = table.where(F.col("value").isNotNull()).agg(
+        *[F.map_from_entries(F.collect_list(F.when(F.col("name") == c, entry))).alias(f"_map_{c}") for c in cols]
+    )
+    out = rows.join(F.broadcast(maps), how="inner")
+    looked = [
+        F.try_element_at(F.col(f"_map_{c}"), _map_key(F.col(c), [F.col(k) for k in key_extra])).alias(f"{c}{suffix}")
+        for c in cols
+    ]
+    return out.select(*rows.columns, *looked)
+
+
+def _attach_by_join(rows: DataFrame, table: DataFrame, cols: Sequence[str], value_col: str, suffix: str,
+                    key_extra: Sequence[str]) -> DataFrame:
     out = rows
     for c in cols:
         part = table.where(F.col("name") == c).select(
@@ -48,22 +82,33 @@ def frequency_encode(train: DataFrame, df: DataFrame, cols: Sequence[str], keep:
     return out.select(*keep, *[f"{c}_freq" for c in cols])
 
 
-def target_encode_oof(df: DataFrame, cols: Sequence[str], target: str, fold: str, keep: Sequence[str]) -> DataFrame:
-    """``<col>_target``: the mean ``target`` over rows of other folds with the same value.
-
-    One (name, value, fold) aggregate gives every fold's sums; the other folds' mean is
-    (S - S_fold) / (N - N_fold), NULL when no other fold has the value. A row's own target never enters
-    its own encoding.
-    """
+def target_oof_table(df: DataFrame, cols: Sequence[str], target: str, fold: str) -> DataFrame:
+    """(name, value, fold, enc): the mean ``target`` over the other folds' rows with the value."""
     stacked = _stacked(df, cols, [fold, target]).where(F.col("value").isNotNull())
     per_fold = stacked.groupBy("name", "value", fold).agg(
         F.sum(target).alias("s"), F.count(target).alias("n")
     )
     w = Window.partitionBy("name", "value")
-    table = per_fold.select(
+    return per_fold.select(
         "name", "value", fold,
         F.try_divide(F.sum("s").over(w) - F.col("s"), (F.sum("n").over(w) - F.col("n")).cast("double")).alias("enc"),
     )
+
+
+def target_apply_table(train: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
+    """(name, value, enc): the mean ``target`` over all training rows with the value."""
+    stacked = _stacked(train, cols, [target]).where(F.col("value").isNotNull())
+    return stacked.groupBy("name", "value").agg(F.avg(target).alias("enc"))
+
+
+def target_encode_oof(df: DataFrame, cols: Sequence[str], target: str, fold: str, keep: Sequence[str]) -> DataFrame:
+    """``<col>_target``: the mean ``target`` over rows of other folds with the same value.
+
+    One (name, value, fold) aggregate gives every fold's sums; the other folds' mean is
+    (S - S_fold) / (N - N_fold), NULL when no other fold has the value. A row's own target never enters
+    its own encoding.
+    """
+    table = target_oof_table(df, cols, target, fold)
     rows = df.select(*keep, *([fold] if fold not in keep else []), *[F.col(c).cast("string").alias(c) for c in cols])
     out = attach_lookup(rows, table, cols, "enc", "_target", [fold])
     return out.select(*keep, *([fold] if fold not in keep else []), *[f"{c}_target" for c in cols])
@@ -71,8 +116,7 @@ def target_encode_oof(df: DataFrame, cols: Sequence[str], target: str, fold: str
 
 def target_encode_apply(train: DataFrame, df: DataFrame, cols: Sequence[str], target: str, keep: Sequence[str]) -> DataFrame:
     """``<col>_target``: mean ``target`` over training rows with the value; the training mean otherwise."""
-    stacked = _stacked(train, cols, [target]).where(F.col("value").isNotNull())
-    table = stacked.groupBy("name", "value").agg(F.avg(target).alias("enc"))
+    table = target_apply_table(train, cols, target)
     overall = train.agg(F.avg(target).alias("_overall"))
     rows = df.select(*keep, *[F.col(c).cast("string").alias(c) for c in cols])
     out = attach_lookup(rows, table, cols, "enc", "_target").join(F.broadcast(overall), how="inner")

@@ -126,18 +126,17 @@ def _with_group_stats(rows: DataFrame, source: DataFrame) -> DataFrame:
         "num_reported_accidents", "speed_limit", "curvature",
     ).select("g.name", "g.value", "num_reported_accidents", "speed_limit", "curvature")
     stats = stacked.where(F.col("value").isNotNull()).groupBy("name", "value").agg(
-        F.sum("num_reported_accidents").alias("accidents_sum"),
-        F.avg("num_reported_accidents").alias("accidents_mean"),
-        F.avg("speed_limit").alias("speed_mean"),
-        F.avg("curvature").alias("curvature_mean"),
+        F.struct(
+            F.sum("num_reported_accidents").alias("accidents_sum"),
+            F.avg("num_reported_accidents").alias("accidents_mean"),
+            F.avg("speed_limit").alias("speed_mean"),
+            F.avg("curvature").alias("curvature_mean"),
+        ).alias("stats")
+    )
+    out = encoders.attach_lookup(rows, stats, GROUP_KEYS, "stats", "_stats")
+    return out.select(
+        *rows.columns, *[F.col(f"{k}_stats")[st].alias(f"{k}_{st}") for k in GROUP_KEYS for st in GROUP_STATS]
     )
-    out = rows
-    for k in GROUP_KEYS:
-        part = stats.where(F.col("name") == k).select(
-            F.col("value").alias(f"_{k}"), *[F.col(s).alias(f"{k}_{s}") for s in GROUP_STATS]
-        )
-        out = out.join(part, out[k] == part[f"_{k}"], "left").drop(f"_{k}")
-    return out
 
 
 def feature_columns() -> list[str]:
@@ -211,19 +210,42 @@ def risk_encoded_features(train: DataFrame, test: DataFrame) -> DataFrame:
 
     The 73 features with their 13 strings replaced by label codes, then the 4 frequency encodings, then
     the 4 target encodings (out-of-fold for training rows, fitted on all training rows for test rows).
+    The encoders are fitted by a few small aggregations and attached to the one stream of feature rows as
+    lookups, so the rows themselves are never joined or shuffled.
     """
     codes = encoders.label_codes([_string_columns(train), _string_columns(test)], STRING_COLUMNS)
     feats = risk_features(train, ("id", "accident_risk")).withColumn("split", F.lit("train")).unionByName(
         risk_features(test, ("id",)).withColumn("accident_risk", F.lit(None).cast("double")).withColumn("split", F.lit("test"))
     )
-    coded = encoders.attach_lookup(feats, codes, STRING_COLUMNS, "code", "_code")
-    freq = frequency_encoding(train, test).drop("split")
-    target = target_encoding_oof(train).drop("fold").unionByName(target_encoding_apply(train, test))
-    joined = coded.join(freq, "id", "left").join(target, "id", "left")
-    cols = [f"{c}_code" if c in STRING_COLUMNS else c for c in feature_columns()]
-    cols += [f"{c}_freq" for c in CATEGORY_COLUMNS] + [f"{c}_target" for c in CATEGORY_COLUMNS]
-    return joined.select(
-        "id", "split", F.array(*[F.col(c).cast("double") for c in cols]).alias("features"),
+    train_folds = train.select("*", keyed_fold("id", ENCODING_FOLDS, FOLD_SEED).alias("fold"))
+    rows = feats.select(
+        "*",
+        F.when(F.col("split") == "train", keyed_fold("id", ENCODING_FOLDS, FOLD_SEED)).alias("fold"),
+        *[F.col(c).cast("string").alias(f"_cat_{c}") for c in CATEGORY_COLUMNS],
+    )
+    cats = [f"_cat_{c}" for c in CATEGORY_COLUMNS]
+
+    def renamed(table: DataFrame) -> DataFrame:
+        return table.withColumn("name", F.concat(F.lit("_cat_"), F.col("name")))
+
+    rows = encoders.attach_lookup(rows, codes, STRING_COLUMNS, "code", "_code")
+    rows = encoders.attach_lookup(rows, renamed(encoders.frequency_table(train, CATEGORY_COLUMNS)), cats, "freq", "_freq")
+    oof = encoders.target_oof_table(train_folds, CATEGORY_COLUMNS, "accident_risk", "fold")
+    rows = encoders.attach_lookup(rows, renamed(oof), cats, "enc", "_oof", ["fold"])
+    rows = encoders.attach_lookup(
+        rows, renamed(encoders.target_apply_table(train, CATEGORY_COLUMNS, "accident_risk")), cats, "enc", "_all"
+    )
+    overall = train.agg(F.avg("accident_risk").alias("_overall"))
+    rows = rows.join(F.broadcast(overall), how="inner")
+    target = [
+        F.when(F.col("split") == "train", F.col(f"_cat_{c}_oof"))
+        .otherwise(F.coalesce(F.col(f"_cat_{c}_all"), F.col("_overall")))
+        for c in CATEGORY_COLUMNS
+    ]
+    cols = [F.col(f"{c}_code" if c in STRING_COLUMNS else c) for c in feature_columns()]
+    cols += [F.col(f"_cat_{c}_freq") for c in CATEGORY_COLUMNS] + target
+    return rows.select(
+        "id", "split", F.array(*[c.cast("double") for c in cols]).alias("features"),
         F.col("accident_risk").alias("label"),
     )
 
