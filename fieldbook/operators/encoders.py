@@ -101,6 +101,36 @@ def target_apply_table(train: DataFrame, cols: Sequence[str], target: str) -> Da
     return stacked.groupBy("name", "value").agg(F.avg(target).alias("enc"))
 
 
+def category_fold_stats(df: DataFrame, cols: Sequence[str], target: str, fold: str) -> DataFrame:
+    """(name, value, fold, rows, s, n): per category value and fold, the rows holding the value and the
+    sum and count of non-NULL ``target``. The frequency, out-of-fold and full-data target tables all
+    follow from it (``encoding_tables``), so one aggregation fits all three."""
+    stacked = _stacked(df, cols, [fold, target]).where(F.col("value").isNotNull())
+    return stacked.groupBy("name", "value", fold).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(target).alias("s"), F.count(target).alias("n")
+    )
+
+
+def encoding_tables(stats: DataFrame, fold: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(frequency, out-of-fold target, full-data target) tables from ``category_fold_stats``, shaped as
+    ``frequency_table``, ``target_oof_table`` and ``target_apply_table`` return them."""
+    stats = stats.persist()
+    per_value = stats.groupBy("name", "value").agg(
+        F.sum("rows").alias("c"), F.sum("s").alias("S"), F.sum("n").alias("N")
+    )
+    w_name = Window.partitionBy("name")
+    freq = per_value.select(
+        "name", "value", (F.col("c") / F.sum("c").over(w_name)).alias("freq")
+    )
+    apply = per_value.select("name", "value", F.try_divide(F.col("S"), F.col("N").cast("double")).alias("enc"))
+    w = Window.partitionBy("name", "value")
+    oof = stats.select(
+        "name", "value", fold,
+        F.try_divide(F.sum("s").over(w) - F.col("s"), (F.sum("n").over(w) - F.col("n")).cast("double")).alias("enc"),
+    )
+    return freq, oof, apply
+
+
 def target_encode_oof(df: DataFrame, cols: Sequence[str], target: str, fold: str, keep: Sequence[str]) -> DataFrame:
     """``<col>_target``: the mean ``target`` over rows of other folds with the same value.
 

@@ -228,13 +228,13 @@ def risk_encoded_features(train: DataFrame, test: DataFrame) -> DataFrame:
     def renamed(table: DataFrame) -> DataFrame:
         return table.withColumn("name", F.concat(F.lit("_cat_"), F.col("name")))
 
+    freq, oof, full = encoders.encoding_tables(
+        encoders.category_fold_stats(train_folds, CATEGORY_COLUMNS, "accident_risk", "fold"), "fold"
+    )
     rows = encoders.attach_lookup(rows, codes, STRING_COLUMNS, "code", "_code")
-    rows = encoders.attach_lookup(rows, renamed(encoders.frequency_table(train, CATEGORY_COLUMNS)), cats, "freq", "_freq")
-    oof = encoders.target_oof_table(train_folds, CATEGORY_COLUMNS, "accident_risk", "fold")
+    rows = encoders.attach_lookup(rows, renamed(freq), cats, "freq", "_freq")
     rows = encoders.attach_lookup(rows, renamed(oof), cats, "enc", "_oof", ["fold"])
-    rows = encoders.attach_lookup(
-        rows, renamed(encoders.target_apply_table(train, CATEGORY_COLUMNS, "accident_risk")), cats, "enc", "_all"
-    )
+    rows = encoders.attach_lookup(rows, renamed(full), cats, "enc", "_all")
     overall = train.agg(F.avg("accident_risk").alias("_overall"))
     rows = rows.join(F.broadcast(overall), how="inner")
     target = [
