@@ -33,7 +33,7 @@ PAIR_CROSSES = {
 }
 CROSS_COLUMNS = list(PAIR_CROSSES) + list(TRIPLE_CROSSES)
 STRING_COLUMNS = CATEGORY_COLUMNS + CROSS_COLUMNS
-# Columns summarised per category value (W2), and the statistics, in output order.
+# Columns summarised per category value, and the statistics, in output order.
 GROUP_KEYS = ["road_type", "weather", "lighting"]
 GROUP_STATS = ["accidents_sum", "accidents_mean", "speed_mean", "curvature_mean"]
 # Folds: five for encodings and tuning, ten for the model ensemble; one seed for all assignments.
