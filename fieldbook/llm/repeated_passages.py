@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldbook.llm.rows import BLANKS, read_documents, row_key, text_bytes, unused_name, whole_groups
+from fieldbook.llm.rows import BLANKS, read_documents, row_key, text_bytes, unused_name, whole_groups, word_hashes
 from fieldbook.session import checkpoint_dir
 
 # Words of the short runs whose hashes give the minimisers.
@@ -75,17 +75,6 @@ def _slide(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
-def _word_hashes(block: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hashes from a word's first and last eight bytes and its length: they only choose buckets."""
-    padded = np.frombuffer(b"\0" * 8 + block + b"\0" * 8, np.uint8)
-    eight = np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))
-    length = end - start
-    drop = (8 * (8 - np.minimum(length, 8))).astype(np.uint64)
-    head, tail = eight[start + 8] << drop, eight[end] >> drop
-    mixed = (head ^ length.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + tail * np.uint64(0xC2B2AE3D27D4EB4F)
-    return mixed ^ (mixed >> np.uint64(29))
-
-
 def super_kmers(texts: list[bytes], k: int) -> SuperKmers:
     """Super-k-mers of texts. Texts of fewer than ``k`` words have none."""
     words = [t.split() for t in texts]
@@ -100,7 +89,7 @@ def super_kmers(texts: list[bytes], k: int) -> SuperKmers:
     doc, first_word = np.repeat(np.arange(len(long)), counts), np.repeat(np.cumsum(counts) - counts, counts)
 
     run = min(RUN_WORDS, k)
-    hashes = _word_hashes(block, start, end)
+    hashes = word_hashes(block, start, end)
     runs = hashes[: len(hashes) - run + 1].copy()
     for t in range(1, run):
         runs = runs * np.uint64(0xD6E8FEB86659FD93) + hashes[t : len(hashes) - run + 1 + t]

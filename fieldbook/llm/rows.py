@@ -43,6 +43,21 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def word_hashes(block: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of a block's words, given their first bytes and the bytes behind them.
+
+    They are made from a word's first and last eight bytes and its length, so long words can share one: for
+    choosing buckets, not for telling words apart.
+    """
+    padded = np.frombuffer(b"\0" * 8 + block + b"\0" * 8, np.uint8)
+    eight = np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))
+    length = end - start
+    drop = (8 * (8 - np.minimum(length, 8))).astype(np.uint64)
+    head, tail = eight[start + 8] << drop, eight[end] >> drop
+    mixed = (head ^ length.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + tail * np.uint64(0xC2B2AE3D27D4EB4F)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000) -> Iterator[pa.Table]:
     """Join Arrow batches sorted by an integer ``key`` into tables that never cut a group of equal keys.
 
