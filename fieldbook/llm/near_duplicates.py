@@ -12,7 +12,7 @@ themselves, so that a large group of near copies gives as many rows as it has me
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -91,27 +91,25 @@ def spanning_forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             parent = up
 
 
-def _links(table: pa.Table, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spanning forest of the links within each tile of a table sorted by tile."""
-    tile, fp = table["tile"].to_numpy(), table["fp"].to_numpy()
-    n = len(fp)
-    ends = np.searchsorted(tile, tile, side="right")
-    rows, step = np.arange(n), 1
+def forest_within(groups: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Compare all pairs of rows within each group of a sorted column; the smallest row linked to each row.
+
+    ``near`` takes two arrays of row numbers and says which pairs are linked.
+    """
+    n = len(groups)
+    ends = np.searchsorted(groups, groups, side="right")
+    rows, step, root = np.arange(n), 1, np.arange(n)
     a, b, held = [], [], 0
     while len(rows := rows[rows + step < ends[rows]]):  # each row against the one ``step`` below it
-        near = rows[np.bitwise_count((fp[rows] ^ fp[rows + step]).view(np.uint64)) <= radius]
-        a.append(near)
-        b.append(near + step)
-        held += len(near)
+        found = rows[near(rows, rows + step)]
+        a.append(found)
+        b.append(found + step)
+        held += len(found)
         if held > HELD_LINKS:
             root = spanning_forest(np.concatenate(a), np.concatenate(b), n)
-            a, b, held = [np.flatnonzero(root != np.arange(n))], [root[root != np.arange(n)]], 0
+            a, b, held = [np.arange(n)], [root], 0
         step += 1
-    if not a:
-        return fp[:0], fp[:0]
-    root = spanning_forest(np.concatenate(a), np.concatenate(b), n)
-    linked = np.flatnonzero(root != np.arange(n))
-    return fp[linked], fp[root[linked]]
+    return spanning_forest(np.concatenate(a), np.concatenate(b), n) if a else root
 
 
 def fingerprint_links(fingerprints: DataFrame, radius: int = 2) -> DataFrame:
@@ -119,8 +117,11 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 2) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tile"):
-            u, v = _links(table, radius)
-            yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
+            fp = table["fp"].to_numpy()
+            bits = fp.view(np.uint64)
+            root = forest_within(table["tile"].to_numpy(), lambda a, b, x=bits: np.bitwise_count(x[a] ^ x[b]) <= radius)
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            yield pa.RecordBatch.from_arrays([pa.array(fp[linked]), pa.array(fp[root[linked]])], ["u", "v"])
 
     return (
         fingerprints.select("fp", F.explode(_tiles(F.col("fp"), radius)).alias("tile"))
