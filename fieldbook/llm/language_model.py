@@ -17,6 +17,7 @@ table of bounded size; only the rest of the tokens travel to be joined with thei
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,7 +37,7 @@ FREQUENT_WORDS = 100_000
 BLOCK_BYTES = 6_000_000
 # Lengths of the byte n-grams that spell unknown words. Each is smoothed by the next shorter one, which counts
 # as much as SMOOTHING sightings of the context; the first by all bytes alike.
-SPELLING = (1, 2, 4, 6)
+SPELLING = (1, 2, 4)
 LENGTHS = range(1, max(SPELLING) + 1)
 SMOOTHING = 4.0
 
@@ -49,17 +50,24 @@ def held_out(folds: int = 5) -> Column:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, list[bytes], np.ndarray]]:
     """Rows as (number, doc_id), tokens in each row, distinct tokens, and every token's place among these."""
     for batch in batches:
-        ids, lengths, places, known, size = [], [], [], {}, 0
+        ids, lengths, places, known, size = [], [], [], _numbering(), 0
         for i, row in enumerate(zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), strict=True)):
             text = batch["words"][i].as_py()
             words = [*text.lower().split(), END]
-            places += [known.setdefault(w, len(known)) for w in words]
+            places.extend(map(known.__getitem__, words))
             ids.append(row)
             lengths.append(len(words))
             size += len(text)
             if size >= BLOCK_BYTES or i + 1 == batch.num_rows:
                 yield ids, np.array(lengths), list(known), np.array(places)
-                ids, lengths, places, known, size = [], [], [], {}, 0
+                ids, lengths, places, known, size = [], [], [], _numbering(), 0
+
+
+def _numbering() -> defaultdict[bytes, int]:
+    """A dictionary that numbers its keys as they are first looked up."""
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
 
 
 def _word_keys(words: list[bytes]) -> np.ndarray:
@@ -133,15 +141,20 @@ class LanguageModel:
 
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each token."""
+        counts = self.counts(_word_keys(words))
+        seen, unknown = counts + 0.5, np.flatnonzero(counts == 0)
+        if len(unknown):
+            seen[unknown] += self.kinds / 2 * self._spelling([words[i] for i in unknown])
+        return np.log10(seen / (self.tokens + 0.5 * (self.kinds + 1)))
+
+    def _spelling(self, words: list[bytes]) -> np.ndarray:
+        """Probability of each word's bytes."""
         word, place, keys = _byte_grams(words)
         chance = np.full(len(word), 1 / 256)
         for n in SPELLING:
             whole = np.append(0, self._of_distinct(keys[n - 1])[:-1]) if n > 1 else float(self.spelled)
             chance = np.minimum((self._of_distinct(keys[n]) + SMOOTHING * chance) / (whole + SMOOTHING), 1)
-        spelling = np.bincount(word[place > 0], np.log(chance[place > 0]), len(words))
-        counts = self.counts(_word_keys(words))
-        seen = counts + 0.5 + np.where(counts > 0, 0.0, self.kinds / 2 * np.exp(spelling))
-        return np.log10(seen / (self.tokens + 0.5 * (self.kinds + 1)))
+        return np.exp(np.bincount(word[place > 0], np.log(chance[place > 0]), len(words)))
 
     def _of_distinct(self, keys: np.ndarray) -> np.ndarray:
         distinct, places = np.unique(keys, return_inverse=True)
