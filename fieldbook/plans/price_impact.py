@@ -65,7 +65,7 @@ def parse_trade_time(ts: Column) -> Column:
         F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}T"), iso)
         .when(s.rlike(r"^\d{4}-\d{2}-\d{2} "), spaced)
         .when(s.rlike(r"^\d{2}/\d{2}/\d{4} "), us)
-        .when(s.rlike(r"^\d+$"), millis)
+        .when(s.rlike(r"^\d{1,15}$"), millis)  # longer numbers lie outside the range of timestamps
     )
 
 

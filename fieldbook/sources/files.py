@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -108,17 +108,11 @@ def report_bundle(spark: SparkSession, tables: Mapping[str, DataFrame], path: st
     return spark.createDataFrame(rows, schema)
 
 
-def col_or_null(df: DataFrame, name: str, dtype: str) -> Column:
-    """``name`` when ``df`` has it, else a typed NULL: lets a job accept an input lacking an optional column."""
-    return F.col(name) if name in df.columns else F.lit(None).cast(dtype).alias(name)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a completely written table lies at ``path``.
 
-
-def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a readable table exists at ``path`` (a missing path is the only error tolerated)."""
-    try:
-        spark.read.format(fmt).load(path).inputFiles()
-    except AnalysisException as err:
-        if _is_missing_path(err):
-            return False
-        raise
-    return True
+    Spark puts the file ``_SUCCESS`` into a folder when the write is committed, so a folder that a stopped job
+    left half-written counts as absent.
+    """
+    mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)

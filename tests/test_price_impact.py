@@ -149,3 +149,9 @@ def test_comparison_and_study(spark, clean, sf001, tmp_out):
     assert study.count() == len(comp)
     for name in ["trades_clean", "trades_quarantine", "adjusted_effect", "learner_effects", "refute_placebo"]:
         assert spark.read.parquet(f"{tmp_out}/{name}").count() > 0
+
+
+def test_overlong_epoch_values_do_not_parse(spark):
+    times = spark.createDataFrame([("1735689600000",), ("9" * 19,), ("9" * 30,), ("N/A",)], "ts string")
+    found = [r.t for r in times.select(pi.parse_trade_time(F.col("ts")).alias("t")).collect()]
+    assert found[0] is not None and found[1:] == [None, None, None]
