@@ -21,7 +21,7 @@ WORD_BUCKETS = 1024
 FACTORS = 4
 # At most about this many labelled documents are fitted on, chosen by a hash of their id.
 TRAINING_ROWS = 10_000
-ROUNDS = 300
+ROUNDS = 200
 PENALTY = 1e-5
 SYMBOLS = b"#$%&*+<=>@\\^_`{|}~!"
 MARKS = b".,;:?"
@@ -35,8 +35,9 @@ class QualityModel:
     linear: np.ndarray
     factors: np.ndarray
 
-    def scores(self, x: np.ndarray) -> np.ndarray:
-        pairs = ((x @ self.factors) ** 2 - x**2 @ self.factors**2).sum(axis=1) / 2
+    def scores(self, x: np.ndarray, squares: np.ndarray | None = None) -> np.ndarray:
+        squares = x**2 if squares is None else squares
+        pairs = ((x @ self.factors) ** 2 - squares @ self.factors**2).sum(axis=1) / 2
         return 1 / (1 + np.exp(-np.clip(self.intercept + x @ self.linear + pairs, -500, 500)))
 
 
@@ -82,16 +83,17 @@ def _inputs(docs: DataFrame) -> tuple[Column, Column]:
 def fit_machine(x: np.ndarray, y: np.ndarray, seed: int) -> QualityModel:
     """Weights that minimise the log loss with a small penalty, by full-batch steps of Adam."""
     rng = np.random.default_rng(seed)
-    weights = np.zeros((x.shape[1] + 1, FACTORS + 1))  # column 0: linear, last row: intercept
+    weights = np.zeros((x.shape[1] + 1, FACTORS + 1), np.float32)  # column 0: linear, last row: intercept
+    squares = x**2
     weights[:-1, 1:] = rng.normal(0, 0.05, (x.shape[1], FACTORS))
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, ROUNDS + 1):
         model = QualityModel(weights[-1, 0], weights[:-1, 0], weights[:-1, 1:])
-        off = (model.scores(x) - y) / len(y)
+        off = ((model.scores(x, squares) - y) / len(y)).astype(np.float32)
         slope = PENALTY * weights
         slope[-1, 0] = off.sum()
         slope[:-1, 0] += x.T @ off
-        slope[:-1, 1:] += x.T @ (off[:, None] * (x @ model.factors)) - (x**2).T @ off[:, None] * model.factors
+        slope[:-1, 1:] += x.T @ (off[:, None] * (x @ model.factors)) - (squares.T @ off)[:, None] * model.factors
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         weights = weights - 0.05 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return QualityModel(weights[-1, 0], weights[:-1, 0], weights[:-1, 1:])
@@ -117,8 +119,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, seed: int = 11) -> QualityMo
     rows = sample.select("id", "label", features("t", "n").alias("x")).toPandas().sort_values(["id", "label", "x"])
     if rows["label"].nunique() < 2:
         return None
-    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1).astype(float)
-    return fit_machine(x, rows["label"].to_numpy(), seed)
+    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1)
+    return fit_machine(x, rows["label"].to_numpy(np.float32), seed)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel | None) -> DataFrame:
