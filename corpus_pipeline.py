@@ -15,22 +15,25 @@ from fieldbook.llm.mixing import mixed
 from fieldbook.llm.near_duplicates import drop_near_duplicates
 from fieldbook.llm.quality import good_documents
 from fieldbook.llm.repeated_passages import without_repeated_passages
-from fieldbook.llm.rows import read_documents
+from fieldbook.llm.rows import limit_batches, read_documents
 from fieldbook.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    limit_batches(spark)
     return good_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that occur more than once; one that loses all its words goes."""
+    limit_batches(spark)
     cut = without_repeated_passages(docs)
     n_words, n_removed = cut.columns[-2:]
     return cut.where((cut[n_removed] == 0) | (cut[n_removed] < cut[n_words])).select(*docs.columns)
@@ -38,6 +41,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    limit_batches(spark)
     return without_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 

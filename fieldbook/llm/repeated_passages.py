@@ -31,7 +31,7 @@ from fieldbook.session import checkpoint_dir
 
 # Words of the short runs whose hashes give the minimisers.
 RUN_WORDS = 8
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 FILTER_BITS = 27
 SEGMENT_BITS = 19
 # A minimiser is spread if it has more super-k-mers than both this number and this part of them all, so at

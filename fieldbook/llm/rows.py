@@ -14,7 +14,21 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
+# Bytes of text that travel to a Python worker at a time. Spark's own limit suits short rows; with long texts
+# a worker would hold tens of megabytes several times over.
+BATCH_BYTES = 4_000_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the bytes of an Arrow batch to BATCH_BYTES, if it is higher."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(spark.conf.get(name).rstrip("b")) <= BATCH_BYTES:
+        spark.conf.set(name, str(BATCH_BYTES))
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a folder, in a session whose batches suit long texts."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
