@@ -1,0 +1,203 @@
+"""Many boosted regression fits in one Spark job.
+
+Folds, presets and search trials are fits over the same rows. Features are coded once, as one byte each: the
+number of the quantile bin, of at most 255 bins. Each row then travels with its codes to every fit, and a fit
+grows its trees where its rows lie, so that a round costs no Spark job of its own.
+
+Tables beyond ``SHARD_ROWS`` rows are dealt into shards by a hash of the row key. Every shard of a fit is
+boosted by itself, and a row is scored by the model of its own shard, which never saw it: all rows are used,
+the memory of a task is bounded, and the work grows in proportion to the rows. A lost task is simply run again,
+with the same result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldbook.operators.boosting import BoostParams
+
+MAX_BINS = 255
+SHARD_ROWS = 50_000
+# Leaves whose histograms are held at once.
+LEAVES_AT_ONCE = 64
+# Most tasks that the shards of all fits are spread over.
+MOST_TASKS = 20_000
+
+
+@dataclass(frozen=True)
+class Fit:
+    """One boosted fit. Training rows of ``valid_fold`` are left out; with ``patience``, boosting stops once
+    that many rounds bring no lower error on them, and the best round predicts."""
+
+    params: BoostParams
+    seed: int
+    valid_fold: int
+    patience: int | None = None
+
+
+@dataclass
+class Boosted:
+    """Predictions of one shard, the squared errors after each round, and the gain of each feature."""
+
+    prediction: np.ndarray
+    curve: list[tuple[float, float]]
+    gains: np.ndarray
+
+
+def _grow(codes: np.ndarray, column: np.ndarray, first: np.ndarray, fitted: np.ndarray, off: np.ndarray,
+          depth: int, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Grow one tree on the rows ``fitted`` to predict ``off``: every row's prediction, and each column's gain.
+
+    ``codes`` numbers the bins of all columns through; ``column`` and ``first`` give each bin's column and that
+    column's first bin.
+    """
+    leaf, leaves, growing = np.zeros(len(codes), np.int64), 1, np.array([0])
+    gains, bins = np.zeros(codes.shape[1]), len(column)
+
+    def left_of(histogram: np.ndarray) -> np.ndarray:
+        sums = np.pad(histogram.cumsum(axis=1), ((0, 0), (1, 0)))
+        return sums[:, 1:] - sums[:, first]
+
+    for _ in range(depth):
+        grown = []
+        for at in range(0, len(growing), LEAVES_AT_ONCE):
+            part = growing[at : at + LEAVES_AT_ONCE]
+            place = np.full(leaves, -1)
+            place[part] = np.arange(len(part))
+            mine = place[leaf]
+            rows = fitted[mine[fitted] >= 0]
+            cells = (mine[rows, None] * bins + codes[rows]).ravel()
+            shape, size = (len(part), bins), len(part) * bins
+            n = left_of(np.bincount(cells, minlength=size).reshape(shape))
+            s = left_of(np.bincount(cells, np.repeat(off[rows], codes.shape[1]), size).reshape(shape))
+            all_n = np.bincount(mine[rows], minlength=len(part))[:, None]
+            all_s = np.bincount(mine[rows], off[rows], len(part))[:, None]
+            gain = s**2 / np.maximum(n, 1) + (all_s - s) ** 2 / np.maximum(all_n - n, 1) - all_s**2 / np.maximum(all_n, 1)
+            gain[(n < min_rows) | (all_n - n < min_rows)] = 0
+            best = gain.argmax(axis=1)
+            gain = gain[np.arange(len(part)), best]
+            split = gain > 1e-12
+            np.add.at(gains, column[best[split]], gain[split])
+            number = leaves + np.cumsum(split) - 1
+            moved = np.flatnonzero(mine >= 0)
+            moved = moved[split[mine[moved]]]
+            cut = best[mine[moved]]
+            moved = moved[codes[moved, column[cut]] > cut]
+            leaf[moved] = number[mine[moved]]
+            grown += [part[split], number[split]]
+            leaves += int(split.sum())
+        growing = np.concatenate([np.zeros(0, np.int64), *grown])
+    sums, counts = np.bincount(leaf[fitted], off[fitted], leaves), np.bincount(leaf[fitted], minlength=leaves)
+    return (sums / np.maximum(counts, 1))[leaf], gains
+
+
+def boost(codes: np.ndarray, widths: np.ndarray, label: np.ndarray, train: np.ndarray, valid: np.ndarray,
+          fit: Fit) -> Boosted:
+    """Boost from the mean label of the ``train`` rows and predict every row."""
+    p, n_columns = fit.params, len(widths)
+    min_rows = max(p.min_leaf, int(np.ceil(p.min_child_weight)), 1)
+    margin = np.full(len(label), label[train].mean() if train.any() else 0.0)
+    best, best_error, best_round = margin, np.inf, 0
+    curve, gains, kept_gains = [], np.zeros(n_columns), np.zeros(n_columns)
+    for number in range(1, p.rounds + 1):
+        rng = np.random.default_rng([fit.seed, number])
+        fitted = np.flatnonzero(train & (rng.random(len(label)) < p.row_fraction))
+        columns = np.sort(rng.permutation(n_columns)[: max(1, round(p.feature_fraction * n_columns))])
+        starts = np.cumsum(widths[columns]) - widths[columns]
+        column = np.repeat(np.arange(len(columns)), widths[columns])
+        step, gain = _grow(codes[:, columns] + starts, column, starts[column], fitted, label - margin, p.depth, min_rows)
+        margin = margin + p.rate * step
+        gains[columns] += gain
+        squares = (label - margin) ** 2
+        curve.append((squares[train].sum(), squares[valid].sum()))
+        if fit.patience is None or not valid.any():
+            continue
+        if curve[-1][1] < best_error:
+            best, best_error, best_round, kept_gains = margin, curve[-1][1], number, gains.copy()
+        elif number - best_round >= fit.patience:
+            break
+    return Boosted(best, curve, kept_gains) if best_round else Boosted(margin, curve, gains)
+
+
+def _coded(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``rows`` with the features as bytes, and the number of bins of each feature."""
+    n_features = len((rows.select("features").first() or [[]])[0])
+    shares = F.array(*[F.lit(i / MAX_BINS) for i in range(1, MAX_BINS)])
+    cuts = rows.where("split = 'train'").agg(
+        *[F.percentile_approx(F.col("features")[i], shares, F.lit(10_000)).alias(f"f{i}") for i in range(n_features)]
+    )
+    edges = [np.unique(np.array(c or [], float)) for c in (cuts.first() if n_features else [])]
+
+    @F.pandas_udf("binary")
+    def code(features: pd.Series) -> pd.Series:
+        x = np.stack(features.to_list()) if len(features) else np.zeros((0, n_features))
+        found = [np.searchsorted(e, x[:, i]).astype(np.uint8) for i, e in enumerate(edges)]
+        return pd.Series([r.tobytes() for r in np.stack(found, axis=1)], dtype=object)
+
+    return rows.withColumn("features", code("features")), np.array([len(e) + 1 for e in edges])
+
+
+def _each_shard(rows: DataFrame, fits: Sequence[Fit], schema: str,
+                report: Callable[[pd.DataFrame, np.ndarray, np.ndarray, Boosted], pd.DataFrame]) -> DataFrame:
+    """Run all fits over ``rows`` (id, split, fold, label, features) and stack what ``report`` makes of each shard."""
+    coded, widths = _coded(rows)
+    shards = -(-max(rows.count(), 1) // SHARD_ROWS)
+
+    def run(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
+        fit = fits[int(key[0])]
+        shard = shard.sort_values(["id", "split", "label"], ignore_index=True)
+        codes = np.frombuffer(b"".join(shard["features"]), np.uint8).reshape(len(shard), -1).astype(np.int64)
+        label = shard["label"].to_numpy(float)
+        known = (shard["split"] == "train").to_numpy() & ~np.isnan(label)
+        held = (shard["fold"] == fit.valid_fold).to_numpy()
+        train, valid = known & ~held, known & held
+        found = report(shard, train, valid, boost(codes, widths, np.nan_to_num(label), train, valid, fit))
+        found.insert(0, "fit", int(key[0]))
+        return found
+
+    numbers = F.explode(F.array(*[F.lit(i) for i in range(len(fits))]))
+    shard = F.pmod(F.xxhash64(F.lit("shard"), "id"), F.lit(shards)).alias("shard")
+    dealt = coded.select("id", "split", "fold", F.col("label").cast("double"), "features", shard, numbers.alias("fit"))
+    tasks = min(4 * shards * len(fits), MOST_TASKS)
+    return dealt.repartition(tasks, "fit", "shard").groupBy("fit", "shard").applyInPandas(run, f"fit int, {schema}")
+
+
+def boosted_scores(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """fit (place in ``fits``), id, split, label and prediction of all rows that the fit did not learn from."""
+
+    def report(shard: pd.DataFrame, train: np.ndarray, valid: np.ndarray, model: Boosted) -> pd.DataFrame:
+        return shard[["id", "split", "label"]].assign(prediction=model.prediction)[~train]
+
+    return _each_shard(rows, fits, "id long, split string, label double, prediction double", report)
+
+
+def boosted_curves(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """fit, round, train_rmse and valid_rmse after each round, over the shards that ran it."""
+
+    def report(shard: pd.DataFrame, train: np.ndarray, valid: np.ndarray, model: Boosted) -> pd.DataFrame:
+        curve = pd.DataFrame(model.curve, columns=["train", "valid"])
+        return curve.assign(round=curve.index + 1, n_train=train.sum(), n_valid=valid.sum())[
+            ["round", "train", "valid", "n_train", "n_valid"]
+        ]
+
+    sums = _each_shard(rows, fits, "round int, train double, valid double, n_train long, n_valid long", report)
+
+    def rmse(part: str):
+        return F.sqrt(F.try_divide(F.sum(part), F.sum(f"n_{part}"))).alias(f"{part}_rmse")
+
+    return sums.groupBy("fit", "round").agg(rmse("train"), rmse("valid"))
+
+
+def boosted_gains(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """fit, feature (its place) and gain: how much all splits on it lowered the squared error."""
+
+    def report(shard: pd.DataFrame, train: np.ndarray, valid: np.ndarray, model: Boosted) -> pd.DataFrame:
+        return pd.DataFrame({"feature": np.arange(len(model.gains)), "gain": model.gains})
+
+    return _each_shard(rows, fits, "feature int, gain double", report).groupBy("fit", "feature").agg(F.sum("gain").alias("gain"))

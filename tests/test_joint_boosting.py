@@ -1,0 +1,67 @@
+"""Joint boosted fits: equal to single fits, stopped by patience, and better than the training mean."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from fieldbook.operators import joint_boosting as jb
+from fieldbook.operators.boosting import BoostParams
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    """Made-up rows whose label depends on the first of three features; the third is constant."""
+    rng = np.random.default_rng(5)
+    x = rng.random((300, 2)).round(3)
+    data = [
+        (i, "test" if i % 6 == 5 else "train", i % 3, None if i % 6 == 5 else float(a > 0.4) + 0.1 * float(b), [a, b, 1.0])
+        for i, (a, b) in enumerate(x.tolist())
+    ]
+    return spark.createDataFrame(data, "id long, split string, fold int, label double, features array<double>").persist()
+
+
+FITS = [
+    jb.Fit(BoostParams(40, 0.2, 3, 0.8, 0.7, min_leaf=5), seed=1, valid_fold=0, patience=5),
+    jb.Fit(BoostParams(10, 0.3, 2), seed=2, valid_fold=1),
+]
+
+
+def _scores(df, fit):
+    return {r["id"]: r["prediction"] for r in df.where(F.col("fit") == fit).collect()}
+
+
+def test_joint_fits_equal_single_fits(rows):
+    joint = jb.boosted_scores(rows, FITS)
+    for number, fit in enumerate(FITS):
+        assert _scores(joint, number) == _scores(jb.boosted_scores(rows, [fit]), 0)
+
+
+def test_held_out_rows_are_predicted_from_the_signal(rows):
+    scored = jb.boosted_scores(rows, FITS[:1])
+    assert scored.where("split = 'train'").count() == rows.where("split = 'train' and fold = 0").count()
+    assert scored.where("split = 'test'").count() == rows.where("split = 'test'").count()
+    held = scored.where("split = 'train'").toPandas()
+    assert ((held.prediction - held.label) ** 2).mean() < 0.1 * held.label.var()
+
+
+def test_shards_score_every_row_once(rows, monkeypatch):
+    monkeypatch.setattr(jb, "SHARD_ROWS", 100)
+    scored = jb.boosted_scores(rows, FITS[1:])
+    assert scored.count() == scored.select("id").distinct().count() == rows.where("split = 'test' or fold = 1").count()
+
+
+def test_no_split_without_rows_for_two_children(rows):
+    fit = jb.Fit(BoostParams(3, 0.5, 3, min_leaf=100), seed=1, valid_fold=0)
+    mean = rows.where("split = 'train' and fold <> 0").agg(F.avg("label")).first()[0]
+    assert all(p == pytest.approx(mean) for p in _scores(jb.boosted_scores(rows, [fit]), 0).values())
+
+
+def test_a_constant_feature_has_no_gain(rows):
+    gains = {r["feature"]: r["gain"] for r in jb.boosted_gains(rows, FITS[1:]).collect()}
+    assert gains[2] == 0 and gains[0] > gains[1] >= 0
+
+
+def test_curve_covers_every_round(rows):
+    curve = jb.boosted_curves(rows, FITS[1:]).orderBy("round").collect()
+    assert [r["round"] for r in curve] == list(range(1, 11))
+    assert curve[-1]["train_rmse"] < curve[0]["train_rmse"]
