@@ -443,3 +443,24 @@ def matchup_training_frame_job(spark: SparkSession, root: str) -> DataFrame:
     games = read_table(spark, root, "games")
     same = game_features_same_week(game_outcome_labels(games), team_form(read_table(spark, root, "plays")))
     return matchup_training_frame(same, injury_adjusted_games(games, injuries_source(spark, root)))
+
+
+def season_calendar(games: DataFrame, month: int = 9, day: int = 1) -> DataFrame:
+    """Each game's day within its season, counted from a date built of the season's year, ``month`` and ``day``,
+    and the days since both teams' previous game day of the season. Parts that form no date give nulls."""
+    parts = F.concat_ws("-", F.col("season").cast("string"), F.lit(f"{month:02d}"), F.lit(f"{day:02d}"))
+    days = games.select("season", "gameday", F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
+    before = F.lag("gameday").over(Window.partitionBy("season", "team").orderBy("gameday"))
+    rest = days.withColumn("rest", F.date_diff("gameday", before))
+    out = games.withColumn("season_start", F.try_to_timestamp(parts, F.lit("yyyy-MM-dd")).cast("date"))
+    for side in ("home", "away"):
+        own = rest.withColumnsRenamed({"team": f"{side}_team", "rest": f"{side}_rest_days"})
+        out = out.join(own, ["season", "gameday", f"{side}_team"], "left")
+    return out.select(
+        "game_id", "season", "gameday", "season_start", F.date_diff("gameday", "season_start").alias("season_day"),
+        "home_rest_days", "away_rest_days",
+    )
+
+
+def season_calendar_job(spark: SparkSession, root: str) -> DataFrame:
+    return season_calendar(read_table(spark, root, "games"))
