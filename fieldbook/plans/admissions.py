@@ -17,8 +17,8 @@ from fieldbook.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER, nan_to_nul
 from fieldbook.operators.least_squares import simple_fit
 from fieldbook.operators.ranking import global_row_number
 from fieldbook.operators.summaries import global_summary, group_counts, grouped_summary, histogram, bin_index
-from fieldbook.session import scratch_path
-from fieldbook.sources.files import write_table
+from fieldbook.session import job_table, scratch_path
+from fieldbook.sources.files import publish, write_table
 from fieldbook.sources.tables import read_table
 
 # Region codes of the scorecard and their names.
@@ -370,7 +370,8 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def colleges_clean_job(spark: SparkSession, root: str) -> DataFrame:
-    return _clean(spark, root)
+    """The cleaned extract, published as a table."""
+    return publish(_clean(spark, root), job_table(spark, "colleges_clean", root))
 
 
 def region_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.numbers import nan_to_null
 from fieldbook.operators.rolling import rolling_means
-from fieldbook.sources.files import optional_source, partition_scan
+from fieldbook.session import job_table
+from fieldbook.sources.files import optional_source, partition_scan, publish
 from fieldbook.sources.tables import SCHEMAS, read_table, table_path
 
 # Offense metric columns, in panel order.
@@ -189,11 +190,12 @@ def current_plays(plays: DataFrame) -> DataFrame:
     )
 
 
-def publish_current_plays(current: DataFrame, path: str) -> str:
-    """Write the current-play table partitioned by season (one folder per season, replaced atomically)."""
-    (current.repartition("season").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path))
-    return path
+def publish_current_plays(current: DataFrame, path: str) -> DataFrame:
+    """Publish the current-play table partitioned by season, and return it read back.
+
+    Rows are dealt by ranges of season and game, so a large season is written by many tasks.
+    """
+    return publish(current.repartitionByRange("season", "game_id"), path, ["season"])
 
 
 def season_plays(spark: SparkSession, path: str, seasons: Iterable[int] = (2024, 2025)) -> DataFrame:
@@ -390,7 +392,8 @@ def injuries_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_form_job(spark: SparkSession, root: str) -> DataFrame:
-    return team_form(read_table(spark, root, "plays"))
+    """The team-week panel, published as a table."""
+    return publish(team_form(read_table(spark, root, "plays")), job_table(spark, "team_form", root))
 
 
 def offense_metrics_job(spark: SparkSession, root: str) -> DataFrame:
@@ -402,7 +405,8 @@ def defense_metrics_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plays_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    return current_plays(read_table(spark, root, "plays"))
+    """The current version of every play, published as a table partitioned by season."""
+    return publish_current_plays(current_plays(read_table(spark, root, "plays")), job_table(spark, "current_plays", root))
 
 
 def season_plays_scan_job(spark: SparkSession, root: str) -> DataFrame:

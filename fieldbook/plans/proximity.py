@@ -66,7 +66,7 @@ def proximity_report(roster: DataFrame, out_dir: str) -> tuple[DataFrame, DataFr
     """Assign employees to the roster's own office entries and save the report set.
 
     Writes the missing-coordinate audit, the assignments and the three distance summaries under
-    ``out_dir`` as one named set. Returns (assignments read back from the set, manifest of the set).
+    ``out_dir`` as one named set, with a manifest beside them. Returns (assignments read back from the set, manifest of the set).
     Site ties go to the entry first seen in the roster (smallest id).
     """
     spark = roster.sparkSession
@@ -90,7 +90,9 @@ def proximity_report(roster: DataFrame, out_dir: str) -> tuple[DataFrame, DataFr
     entry = spark.createDataFrame(
         [("assignments", assigned_path, saved.count())], manifest.schema
     )
-    return saved, entry.unionByName(manifest)
+    manifest = entry.unionByName(manifest)
+    manifest.write.mode("overwrite").parquet(f"{base}/manifest")
+    return saved, manifest
 
 
 # --------------------------------------------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -47,3 +49,8 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for tables a job writes to cut lineage."""
     return "/".join([checkpoint_dir(spark), *parts])
+
+
+def job_table(spark: SparkSession, job: str, root: str) -> str:
+    """Where a job keeps the table it makes from a data folder: one place for each job and folder."""
+    return scratch_path(spark, job, hashlib.md5(root.encode()).hexdigest()[:12])

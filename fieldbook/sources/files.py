@@ -108,6 +108,35 @@ def report_bundle(spark: SparkSession, tables: Mapping[str, DataFrame], path: st
     return spark.createDataFrame(rows, schema)
 
 
+def _versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folders of the versions of a published table by number, half-written ones included."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return {int(n[1:]): f"{path}/{n}" for n in names if n[0] == "v" and n[1:].isdecimal()}
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table published at ``path``; None if there is none."""
+    for _, folder in sorted(_versions(spark, path).items(), reverse=True):
+        if path_exists(spark, folder):
+            return spark.read.parquet(folder)
+    return None
+
+
+def publish(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path`` and return it, read back.
+
+    No version is ever overwritten: a stopped write leaves the version before it in force, a rerun writes a
+    whole new one, and readers of an older one are not disturbed. Old versions are left for the table's
+    owner to remove.
+    """
+    spark = df.sparkSession
+    target = f"{path}/v{max(_versions(spark, path), default=0) + 1:06d}"
+    write_table(df, target, partition_by, mode="errorifexists")
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a completely written table lies at ``path``.
 

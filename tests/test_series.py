@@ -106,3 +106,22 @@ def test_python_fixed_rounding(spark):
     for r in got:
         assert r["p"] == "{:.1f}".format(r["v"] * 100), r
         assert r["c"] == "{:,.0f}".format(r["v"] * 1000), r
+
+
+def test_late_older_update_and_stopped_run_change_nothing(spark, tmp_out):
+    # Series and typed-in updates made up for the test.
+    def updates(*rows):
+        df = spark.createDataFrame(list(rows), "update_id bigint, label string, raw string, day string")
+        return df.withColumn("submitted_at", F.to_timestamp("day")).drop("day")
+
+    def values(*rows, labels=("a", "b")):
+        seed = spark.createDataFrame([(x, [0.0], "currency") for x in labels], "label string, values array<double>, unit string")
+        table = s.upsert_series(spark, f"{tmp_out}/t", updates(*rows), f"{tmp_out}/q", seed=seed)
+        return {r["label"]: (r["values"], r["update_id"]) for r in table.collect()}
+
+    assert values((2, "a", "2", "2025-02-01")) == {"a": ([2.0], 2), "b": ([0.0], None)}
+    assert values((3, "a", "1", "2025-01-01")) == {"a": ([2.0], 2), "b": ([0.0], None)}
+    # A version that a stopped run left without its mark of completion is passed over.
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_out}/t/v000003")
+    found = values((4, "b", "4", "2025-01-01"), labels=("a", "b", "c"))
+    assert found == {"a": ([2.0], 2), "b": ([4.0], 4), "c": ([0.0], None)}
