@@ -1,14 +1,17 @@
 """Scoring of texts by an n-gram language model kept in a log-frequency Bloom filter.
 
-The model counts words, and n-grams of bytes within words for the spelling of unknown ones. A count is
-quantised to the power of two below it and stored by inserting its n-gram once for each power up to that
-level; a reader probes the levels in turn until one is missing (Talbot and Osborne, Randomised language
-modelling for statistical machine translation, ACL 2007). The filter has a fixed size and is broadcast. If a
-corpus has more n-grams than it can hold, the rarest are left out and are spelled like unknown words.
-
-A known token's probability is (count + 1/2) / (tokens + kinds / 2), where ``kinds`` is the number of distinct
-tokens. An unknown one has half a sighting too, and more if it is spelled like the known words: kinds / 2 times
-the product of the smoothed probabilities of its bytes. Like the baseline, the model thus gives each unknown
+The model counts words, and n-grams of bytes within words for the
+spelling of unknown ones. A count is quantised to the power of two below it and stored by inserting its n-gram
+once for each power up to that level; a reader probes the levels in turn until one is missing (Talbot and
+Osborne, Randomised language modelling for statistical machine translation, ACL 2007).
+
+The filter is dealt into segments by the n-grams' hashes. The number of segments follows the tokens of the
+corpus and the size of each one the n-grams counted for it, so that none is left out. No task holds the whole
+filter: blocks of texts send the n-grams they want to the segments, and get their levels back.
+
+A known token's probability by itself is (count + 1/2) / (tokens + kinds / 2), where ``kinds`` is the number of
+distinct tokens. An unknown one has half a sighting too, and more if it is spelled like the known words: kinds / 2
+times the product of the smoothed probabilities of its bytes. Like the baseline, the model thus gives each unknown
 word a share of its own, so its probabilities compare texts but do not sum to one over all possible words.
 
 Beside it stands a plain baseline from exact counts. The most frequent words are looked up in a broadcast
@@ -23,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +36,11 @@ from fieldbook.llm.rows import read_documents, text_bytes
 from fieldbook.session import checkpoint_dir
 
 END = b"\n"  # no word holds a line break, so this token is the end of a text only
-SEGMENTS, SEGMENT_BITS, PROBES = 256, 1 << 19, 3
+PROBES = 3
+# Room for each insertion, at which one look-up in a hundred finds a missing n-gram, and the least size of a segment.
+BITS_EACH, LEAST_BITS = 12, 1 << 19
+# Tokens of training text for each segment of the filter, which bounds the memory of the task that builds it.
+SEGMENT_TOKENS = 2_000_000
 FREQUENT_WORDS = 100_000
 BLOCK_BYTES = 6_000_000
 # Lengths of the byte n-grams that spell unknown words. Each is smoothed by the next shorter one, which counts
@@ -47,20 +55,30 @@ def held_out(folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1, F.lit(False))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, list[bytes], np.ndarray]]:
-    """Rows as (number, doc_id), tokens in each row, distinct tokens, and every token's place among these."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list, list[bytes]]]:
+    """Row numbers, doc_ids and texts of about BLOCK_BYTES at a time."""
+    rows, ids, texts, size = [], [], [], 0
     for batch in batches:
-        ids, lengths, places, known, size = [], [], [], _numbering(), 0
-        for i, row in enumerate(zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), strict=True)):
-            text = batch["words"][i].as_py()
-            words = [*text.lower().split(), END]
-            places.extend(map(known.__getitem__, words))
-            ids.append(row)
-            lengths.append(len(words))
+        for row, doc_id, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "words")), strict=True):
+            rows.append(row)
+            ids.append(doc_id)
+            texts.append(text)
             size += len(text)
-            if size >= BLOCK_BYTES or i + 1 == batch.num_rows:
-                yield ids, np.array(lengths), list(known), np.array(places)
-                ids, lengths, places, known, size = [], [], [], _numbering(), 0
+            if size >= BLOCK_BYTES:
+                yield rows, ids, texts
+                rows, ids, texts, size = [], [], [], 0
+    if rows:
+        yield rows, ids, texts
+
+
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Tokens in each text, distinct tokens, and every token's place among these."""
+    lengths, places, known = [], [], _numbering()
+    for text in texts:
+        words = [*text.lower().split(), END]
+        places.extend(map(known.__getitem__, words))
+        lengths.append(len(words))
+    return np.array(lengths), list(known), np.array(places)
 
 
 def _numbering() -> defaultdict[bytes, int]:
@@ -91,141 +109,229 @@ def _byte_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, dict[int, n
     return word, place, keys
 
 
-def ngram_counts(docs: DataFrame) -> DataFrame:
-    """key, word (else a byte n-gram) and n for all n-grams of the texts. Spelling counts distinct words."""
+def _texts(docs: DataFrame) -> DataFrame:
+    number = F.monotonically_increasing_id().alias("row")
+    return docs.select(number, F.col("doc_id").cast("long"), text_bytes().alias("words"))
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """key, word and n for all distinct tokens of the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, words, places in _blocks(batches):
-            yield _rows(_word_keys(words), np.bincount(places), True)
-            grams = _byte_grams(words)[2]
-            for n in LENGTHS:
-                yield _rows(*np.unique(grams[n], return_counts=True), False)
+        for _, _, texts in _blocks(batches):
+            _, words, places = _tokens(texts)
+            columns = [pa.array(_word_keys(words)), pa.array(words, pa.binary()), pa.array(np.bincount(places))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "word", "n"])
 
-    def _rows(keys: np.ndarray, n: np.ndarray, word: bool) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array([word] * len(keys)), pa.array(n)], ["key", "word", "n"])
+    found = _texts(docs).mapInArrow(count, "key long, word binary, n long")
+    return found.groupBy("key", "word").agg(F.sum("n").alias("n"))
 
-    texts = docs.select(F.lit(0).alias("row"), F.lit(0).alias("doc_id"), text_bytes().alias("words"))
-    return texts.mapInArrow(count, "key long, word boolean, n long").groupBy("key", "word").agg(F.sum("n").alias("n"))
 
+def _dealt(keys: np.ndarray, segments: int) -> Iterator[tuple[int, slice]]:
+    """Segments that have some of the keys, and where these are. Keys are in order as unsigned numbers."""
+    of = keys.view(np.uint64) >> np.uint64(65 - segments.bit_length())
+    ends = np.searchsorted(of, np.arange(segments, dtype=np.uint64), side="right")
+    for i, (start, end) in enumerate(zip(np.append(0, ends[:-1]).tolist(), ends.tolist(), strict=True)):
+        if end > start:
+            yield i, slice(start, end)
 
-def _bits_of(keys: np.ndarray, level: int) -> list[np.ndarray]:
-    """Places of a key's bits for a level, within the key's segment."""
-    mixed = (keys.view(np.uint64) ^ np.uint64(level * 0x632BE59BD9B4E019 & (1 << 64) - 1)) * np.uint64(0xD6E8FEB86659FD93)
+
+def _within(keys: np.ndarray) -> np.ndarray:
+    """What tells keys apart within a segment: 32 bits, far more than the filter itself tells apart."""
+    return (keys ^ keys >> 32).astype(np.uint32)
+
+
+def _bits_of(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    """Places of the keys' bits for a level in a segment of ``size`` bits."""
+    mixed = (keys.astype(np.uint64) + np.uint64(level << 32)) * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xFF51AFD7ED558CCD)
-    return [(mixed >> np.uint64(20 * i + 4) & np.uint64(SEGMENT_BITS - 1)).astype(np.int64) for i in range(PROBES)]
+    mixed ^= mixed >> np.uint64(32)
+    low, step = mixed & np.uint64(0xFFFFFFFF), mixed >> np.uint64(32) | np.uint64(1)
+    for i in range(PROBES):
+        place = low + np.uint64(i) * step & np.uint64(0xFFFFFFFF)
+        yield (place * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+
+
+def fill_segment(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The bits of a segment with room for all its n-grams; the counts of equal keys are added up."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    levels = np.frexp(np.add.reduceat(n[order].astype(float), first))[1]
+    keys = keys[first]
+    bits = np.zeros(max(LEAST_BITS, BITS_EACH * 8 * -(-int(levels.sum()) // 8)), np.uint8)
+    for level in range(1, levels.max() + 1):
+        for places in _bits_of(keys[levels >= level], level, len(bits)):
+            bits[places] = 1
+    return np.packbits(bits)
+
+
+def levels_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The highest level of each key in a segment, 0 if the first one is missing."""
+    found, rows, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
+    while len(rows) and len(bits) and level < 64:
+        here = np.ones(len(rows), bool)
+        for at in _bits_of(keys[rows], level, 8 * len(bits)):
+            here &= (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+        rows = rows[here]
+        found[rows] = level
+        level += 1
+    return found
+
+
+def language_filter(docs: DataFrame, words: DataFrame, segments: int) -> DataFrame:
+    """segment and bits of the filter over the texts, whose ``words`` are counted. Spelling counts distinct words."""
+
+    def rows(keys: np.ndarray, n: np.ndarray | None = None) -> pa.RecordBatch:
+        order = np.argsort(keys.view(np.uint64))
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        n = np.diff(np.append(first, len(keys))) if n is None else np.add.reduceat(n[order], first)
+        keys, n = keys[first], n.astype(np.uint32)
+        found = [(i, _within(keys[at]).tobytes(), n[at].tobytes()) for i, at in _dealt(keys, segments)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["segment", "keys", "n"])
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, texts in _blocks(batches):
+            _, distinct, places = _tokens(texts)
+            yield rows(_word_keys(distinct), np.bincount(places))
+
+    def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield rows(np.concatenate(list(_byte_grams(batch["word"].to_pylist())[2].values())))
+
+    def fill(table: pa.Table) -> pa.Table:
+        keys, n = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("keys", "n"))
+        bits = fill_segment(keys, n).tobytes()
+        return pa.table({"segment": table["segment"][:1], "bits": pa.array([bits], pa.binary())})
+
+    schema = "segment long, keys binary, n binary"
+    grams = _texts(docs).mapInArrow(of_texts, schema).unionByName(words.select("word").mapInArrow(of_words, schema))
+    return grams.groupBy("segment").applyInArrow(fill, "segment long, bits binary")
 
 
 @dataclass
-class LanguageModel:
-    """The filter with the sums over all training texts."""
+class BlockModel:
+    """The model as far as a block of texts needs it.
 
-    bits: np.ndarray
+    ``keys`` are the block's distinct n-grams, in order as unsigned numbers, and ``levels`` theirs in the filter;
+    ``tokens``, ``kinds`` and ``spelled`` are sums over all training texts.
+    """
+
+    keys: np.ndarray
+    levels: np.ndarray
     tokens: int
     kinds: int
     spelled: int
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Quantised counts of n-grams: the middle of each level's range, 0 if the first level is missing."""
-        found, rows, level = np.zeros(len(keys)), np.arange(len(keys)), 1
-        start = (keys & (SEGMENTS - 1)) * SEGMENT_BITS
-        while len(rows):
-            here = np.ones(len(rows), bool)
-            for bit in _bits_of(keys[rows], level):
-                at = start[rows] + bit
-                here &= (self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
-            rows = rows[here]
-            found[rows] = 1.0 if level == 1 else 1.44 * 2 ** (level - 1)
-            level += 1
-        return found
-
-    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        levels = self.levels[np.searchsorted(self.keys.view(np.uint64), keys.view(np.uint64))]
+        return np.append([0.0, 1.0], 1.44 * 2.0 ** np.arange(1, 64))[levels]
+
+    def log_probabilities(self, words: list[bytes], places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """log10 probability of each token."""
-        counts = self.counts(_word_keys(words))
-        seen, unknown = counts + 0.5, np.flatnonzero(counts == 0)
+        own = _word_keys(words)
+        single = self.counts(own)
+        seen, unknown = single + 0.5, np.flatnonzero(single == 0)
         if len(unknown):
             seen[unknown] += self.kinds / 2 * self._spelling([words[i] for i in unknown])
-        return np.log10(seen / (self.tokens + 0.5 * (self.kinds + 1)))
+        chance = (seen / (self.tokens + 0.5 * (self.kinds + 1)))[places]
+        return np.log10(chance)
 
     def _spelling(self, words: list[bytes]) -> np.ndarray:
         """Probability of each word's bytes."""
         word, place, keys = _byte_grams(words)
         chance = np.full(len(word), 1 / 256)
         for n in SPELLING:
-            whole = np.append(0, self._of_distinct(keys[n - 1])[:-1]) if n > 1 else float(self.spelled)
-            chance = np.minimum((self._of_distinct(keys[n]) + SMOOTHING * chance) / (whole + SMOOTHING), 1)
+            whole = np.append(0, self.counts(keys[n - 1])[:-1]) if n > 1 else float(self.spelled)
+            chance = np.minimum((self.counts(keys[n]) + SMOOTHING * chance) / (whole + SMOOTHING), 1)
         return np.exp(np.bincount(word[place > 0], np.log(chance[place > 0]), len(words)))
 
-    def _of_distinct(self, keys: np.ndarray) -> np.ndarray:
-        distinct, places = np.unique(keys, return_inverse=True)
-        return self.counts(distinct)[places]
-
-
-def fit_language_model(counts: DataFrame) -> LanguageModel:
-    """Build the filter from the table of ``ngram_counts``, in segments on the executors."""
-    level = F.floor(F.log2("n") + 1e-9).cast("int") + 1
-    sizes = counts.groupBy("word", level.alias("level")).agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect()
-    words = [r for r in sizes if r["word"]]
-    room, least = SEGMENTS * SEGMENT_BITS * np.log(2) / PROBES, 1
-    while sum(r["level"] * r["kinds"] for r in sizes if r["level"] >= least) > room:
-        least += 1
-
-    def segment(table: pa.Table) -> pa.Table:
-        bits = np.zeros(SEGMENT_BITS, np.uint8)
-        keys, levels = table["key"].to_numpy(), table["level"].to_numpy()
-        for at in range(1, levels.max() + 1):
-            for places in _bits_of(keys[levels >= at], at):
-                bits[places] = 1
-        return pa.table({"segment": table["segment"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    kept = counts.select("key", level.alias("level"), F.col("key").bitwiseAND(SEGMENTS - 1).alias("segment")).where(
-        F.col("level") >= least
-    )
-    bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-    for row in kept.groupBy("segment").applyInArrow(segment, "segment long, bits binary").toLocalIterator():
-        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    kinds = sum(r["kinds"] for r in words)
-    spelled = sum(r["n"] for r in sizes if not r["word"]) // len(LENGTHS)
-    return LanguageModel(bits.ravel(), sum(r["n"] for r in words), kinds, spelled)
+
+def _wanted(words: list[bytes], places: np.ndarray, lengths: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Distinct keys that a block looks up, in order as unsigned numbers. Frequent words need no spelling."""
+    own = _word_keys(words)
+    rare = [words[i] for i in np.flatnonzero(~np.isin(own, frequent))]
+    spelling = _byte_grams(rare)[2].values() if rare else []
+    keys = np.concatenate([own, *spelling]).view(np.uint64)
+    return np.unique(keys).view(np.int64)
 
 
 def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys, in order, and counts of the most frequent words."""
-    rows = counts.where("word").orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).select("key", "n").toPandas().sort_values("key")
+    rows = counts.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).select("key", "n").toPandas().sort_values("key")
     return rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
 
 
-def _scored_tokens(docs: DataFrame, known: Broadcast) -> DataFrame:
+def _levels(docs: DataFrame, bits: DataFrame, segments: int, known: Broadcast) -> DataFrame:
+    """Texts and the levels of their n-grams, by ``block``.
+
+    A row is a text if it has a ``row`` number; else its data are levels from one segment, in the keys' order.
+    Texts travel along through the segments, so that a block's texts and look-ups always stem from one run.
+    """
+    schema = "segment long, block long, row long, doc_id long, data binary"
+    names = ["segment", "block", "row", "doc_id", "data"]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ids, texts in _blocks(batches):
+            lengths, words, places = _tokens(texts)
+            keys = _wanted(words, places, lengths, known.value[0])
+            asked = [(i, rows[0], None, None, _within(keys[at]).tobytes()) for i, at in _dealt(keys, segments)]
+            sent = [(row % segments, rows[0], row, i, text) for row, i, text in zip(rows, ids, texts, strict=True)]
+            types = [*[pa.int64()] * 4, pa.binary()]
+            columns = zip(*asked, *sent, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+    def answer(rows: pa.Table, segment: pa.Table) -> pa.Table:
+        own = np.frombuffer(segment["bits"][0].as_py() if segment.num_rows else b"", np.uint8)
+        asked = pc.is_null(rows["row"]).to_pylist()
+        data = [
+            levels_in(own, np.frombuffer(x.as_py(), np.uint32)).tobytes() if a else x.as_py()
+            for a, x in zip(asked, rows["data"], strict=True)
+        ]
+        return rows.select(names[:-1]).append_column("data", pa.array(data, pa.binary()))
+
+    asked = _texts(docs).mapInArrow(ask, schema)
+    return asked.groupBy("segment").cogroup(bits.groupBy("segment")).applyInArrow(answer, schema)
+
+
+def _scored_tokens(levels: DataFrame, sums: tuple[int, int, int], known: Broadcast) -> DataFrame:
     """One row for each text with its sums, and one for each of its tokens that is not a frequent word."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, counts = known.value
-        for ids, lengths, words, places in _blocks(batches):
-            own = _word_keys(words)
-            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-            frequent = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-            base = np.where(frequent, np.log10(counts[at] + 0.5), 0.0) if len(keys) else np.zeros(len(own))
-            ids, doc_ids = zip(*ids, strict=True)
-            row = np.repeat(np.arange(len(ids)), lengths)
-            sums = [np.bincount(row, x[places], len(ids)) for x in (model.log_probabilities(words), base, frequent.astype(float))]
-            rare = np.flatnonzero(~frequent[places])
-            ids, none = np.array(ids), np.zeros(len(rare))
-            columns = {
-                "row": np.append(ids, ids[row[rare]]),
-                "doc_id": [*doc_ids, *[None] * len(rare)],
-                # A text's own row looks up a key that spreads the rows and counts for nothing.
-                "key": np.append(ids * 0x9E3779B1, own[places[rare]]),
-                "n_tokens": np.append(lengths, np.zeros(len(rare), int)),
-                "score": np.append(sums[0], none),
-                "base": np.append(sums[1], none),
-                "n_known": np.append(sums[2].astype(int), np.zeros(len(rare), int)),
-            }
-            types = {"doc_id": pa.int64()}
-            yield pa.RecordBatch.from_pydict({k: pa.array(v, types.get(k)) for k, v in columns.items()})
-
-    # A task numbers its texts and their tokens together, so a task that runs again stays consistent.
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text_bytes().alias("words"))
-    return numbered.mapInArrow(
+    def score(block: pa.Table) -> pa.Table:
+        keys, counts = known.value
+        block = block.sort_by([("row", "ascending"), ("segment", "ascending")])
+        n = len(block) - block["row"].null_count
+        ids, doc_ids, texts = (block[c][:n].to_pylist() for c in ("row", "doc_id", "data"))
+        lengths, words, places = _tokens(texts)
+        found = np.frombuffer(b"".join(block["data"][n:].to_pylist()), np.uint8)
+        model = BlockModel(_wanted(words, places, lengths, keys), found, *sums)
+        own = _word_keys(words)
+        at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
+        frequent = keys[at] == own if len(keys) else np.zeros(len(own), bool)
+        base = np.where(frequent, np.log10(counts[at] + 0.5), 0.0) if len(keys) else np.zeros(len(own))
+        row = np.repeat(np.arange(len(ids)), lengths)
+        each = (model.log_probabilities(words, places, lengths), base[places], frequent[places].astype(float))
+        totals = [np.bincount(row, x, len(ids)) for x in each]
+        rare = np.flatnonzero(~frequent[places])
+        ids, none = np.array(ids), np.zeros(len(rare))
+        columns = {
+            "row": np.append(ids, ids[row[rare]]),
+            "doc_id": [*doc_ids, *[None] * len(rare)],
+            # A text's own row looks up a key that spreads the rows and counts for nothing.
+            "key": np.append(ids * 0x9E3779B1, own[places[rare]]),
+            "n_tokens": np.append(lengths, np.zeros(len(rare), int)),
+            "score": np.append(totals[0], none),
+            "base": np.append(totals[1], none),
+            "n_known": np.append(totals[2].astype(int), np.zeros(len(rare), int)),
+        }
+        types = {"doc_id": pa.int64()}
+        return pa.table({k: pa.array(v, types.get(k)) for k, v in columns.items()})
+
+    return levels.groupBy("block").applyInArrow(
         score, "row long, doc_id long, key long, n_tokens long, score double, base double, n_known long"
     )
 
@@ -239,11 +345,16 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    counts = ngram_counts(docs.where(~held_out())).checkpoint()
-    model = fit_language_model(counts)
-    known = spark.sparkContext.broadcast((model, *_frequent(counts)))
-    tokens = _scored_tokens(docs, known)
-    exact = counts.where("word").select("key", "n")
+    training = docs.where(~held_out())
+    words = word_counts(training).checkpoint()
+    # A word is spelled with a mark before and behind it.
+    totals = words.agg(F.sum("n"), F.count("*"), F.sum(F.octet_length("word") + 2)).first()
+    n_tokens, kinds, spelled = (int(x or 0) for x in totals)
+    segments = 1 << max(n_tokens // SEGMENT_TOKENS, 4).bit_length()
+    known = spark.sparkContext.broadcast(_frequent(words))
+    levels = _levels(docs, language_filter(training, words, segments), segments, known)
+    tokens = _scored_tokens(levels, (n_tokens, kinds, spelled), known)
+    exact = words.select("key", "n")
     rare = F.col("n_tokens") == 0
     joined = tokens.join(exact, "key", "left").select(
         "row",
@@ -254,13 +365,13 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
         F.when(rare, F.col("n").isNotNull().cast("long")).otherwise(F.col("n_known")).alias("n_known"),
     )
     sums = [F.sum(c).alias(c) for c in ("n_tokens", "score", "base", "n_known")]
-    per_token = float(np.log10(model.tokens + 0.5 * (model.kinds + 1)))
+    per_token = float(np.log10(n_tokens + 0.5 * (kinds + 1)))
     return joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).select(
         "doc_id",
         held_out().alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * per_token).alias("base_score"),
         "score",
     )

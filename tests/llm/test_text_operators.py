@@ -171,11 +171,21 @@ def test_language_model_baseline_is_exact_and_held_out_texts_gain(docs):
     assert sum(r.n_known for r in rows) == sum(counts[w] > 0 for ws, _ in tokens for w in ws)
 
 
-def test_filter_returns_quantised_counts(spark):
-    rows = [(int(k), True, int(n)) for k, n in zip(np.random.default_rng(1).integers(-(2**62), 2**62, 500), range(1, 501), strict=True)]
-    model = language_model.fit_language_model(spark.createDataFrame(rows, "key long, word boolean, n long"))
-    found = model.counts(np.array([r[0] for r in rows]))
-    assert all(n / 2 <= f <= 2 * n for f, (_, _, n) in zip(found, rows, strict=True))
+def test_filter_returns_quantised_counts():
+    keys, n = np.random.default_rng(1).choice(2**32, 500, replace=False).astype(np.uint32), np.arange(1, 501)
+    levels = language_model.levels_in(language_model.fill_segment(keys, n), keys)
+    order = np.argsort(keys)
+    model = language_model.BlockModel(keys[order].astype(np.int64), levels[order], 1, 1, 1)
+    found = model.counts(keys.astype(np.int64))
+    assert all(c / 2 <= f <= 2 * c for f, c in zip(found, n, strict=True))
+
+
+def test_filter_has_room_for_rare_ngrams_beside_many_frequent_ones():
+    keys = np.arange(1_100_000, dtype=np.uint32)
+    n = np.where(keys < 1_000, 1, 2**31)  # 35 million insertions
+    bits = language_model.fill_segment(keys, n)
+    assert language_model.levels_in(bits, keys[:1_000]).all()
+    assert (language_model.levels_in(bits, keys + np.uint32(2**31)) > 0).mean() < 0.02
 
 
 def test_edit_fingerprints_follow_edits(spark, docs):
