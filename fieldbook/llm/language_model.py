@@ -1,6 +1,6 @@
 """Scoring of texts by an n-gram language model kept in a log-frequency Bloom filter.
 
-The model counts words, and n-grams of bytes within words for the
+The model counts words, pairs and triples of words within a text, and n-grams of bytes within words for the
 spelling of unknown ones. A count is quantised to the power of two below it and stored by inserting its n-gram
 once for each power up to that level; a reader probes the levels in turn until one is missing (Talbot and
 Osborne, Randomised language modelling for statistical machine translation, ACL 2007).
@@ -12,7 +12,8 @@ filter: blocks of texts send the n-grams they want to the segments, and get thei
 A known token's probability by itself is (count + 1/2) / (tokens + kinds / 2), where ``kinds`` is the number of
 distinct tokens. An unknown one has half a sighting too, and more if it is spelled like the known words: kinds / 2
 times the product of the smoothed probabilities of its bytes. Like the baseline, the model thus gives each unknown
-word a share of its own, so its probabilities compare texts but do not sum to one over all possible words.
+word a share of its own, so its probabilities compare texts but do not sum to one over all possible words. The
+probability after one and after two words is smoothed by that after one word less.
 
 Beside it stands a plain baseline from exact counts. The most frequent words are looked up in a broadcast
 table of bounded size; only the rest of the tokens travel to be joined with their counts.
@@ -44,7 +45,7 @@ SEGMENT_TOKENS = 2_000_000
 FREQUENT_WORDS = 100_000
 BLOCK_BYTES = 6_000_000
 # Lengths of the byte n-grams that spell unknown words. Each is smoothed by the next shorter one, which counts
-# as much as SMOOTHING sightings of the context; the first by all bytes alike.
+# as much as SMOOTHING sightings of the context; the first by all bytes alike. N-grams of words are smoothed alike.
 SPELLING = (1, 2, 4)
 LENGTHS = range(1, max(SPELLING) + 1)
 SMOOTHING = 4.0
@@ -109,6 +110,20 @@ def _byte_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, dict[int, n
     return word, place, keys
 
 
+def _word_grams(own: np.ndarray, lengths: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For pairs, then triples: the tokens that end one within their text, and its keys. ``own`` has the tokens' keys."""
+    own = own.view(np.uint64)
+    place = np.arange(len(own)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    found, gram = [], own
+    for n in (2, 3):
+        mixed = (gram[:-1] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15) ^ own[1:]
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        gram = np.append(own[:1], mixed ^ mixed >> np.uint64(32))
+        at = np.flatnonzero(place >= n - 1)
+        found.append((at, gram[at].view(np.int64)))
+    return found
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     number = F.monotonically_increasing_id().alias("row")
     return docs.select(number, F.col("doc_id").cast("long"), text_bytes().alias("words"))
@@ -194,8 +209,12 @@ def language_filter(docs: DataFrame, words: DataFrame, segments: int) -> DataFra
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, texts in _blocks(batches):
-            _, distinct, places = _tokens(texts)
-            yield rows(_word_keys(distinct), np.bincount(places))
+            lengths, distinct, places = _tokens(texts)
+            own = _word_keys(distinct)
+            yield rows(own, np.bincount(places))
+            for _, keys in _word_grams(own[places], lengths):
+                if len(keys):
+                    yield rows(keys)
 
     def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,13 +251,20 @@ class BlockModel:
         return np.append([0.0, 1.0], 1.44 * 2.0 ** np.arange(1, 64))[levels]
 
     def log_probabilities(self, words: list[bytes], places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """log10 probability of each token."""
+        """log10 probability of each token after the words before it in its text."""
         own = _word_keys(words)
         single = self.counts(own)
         seen, unknown = single + 0.5, np.flatnonzero(single == 0)
         if len(unknown):
             seen[unknown] += self.kinds / 2 * self._spelling([words[i] for i in unknown])
         chance = (seen / (self.tokens + 0.5 * (self.kinds + 1)))[places]
+        shorter = single[places]
+        for at, keys in _word_grams(own[places], lengths):
+            # An n-gram is no more frequent than its parts, which uncovers most false finds of the filter.
+            context, n = shorter[at - 1], np.zeros(len(places))
+            n[at] = np.minimum(self.counts(keys), np.minimum(context, shorter[at]))
+            chance[at] = np.minimum((n[at] + SMOOTHING * chance[at]) / (context + SMOOTHING), 1)
+            shorter = n
         return np.log10(chance)
 
     def _spelling(self, words: list[bytes]) -> np.ndarray:
@@ -256,7 +282,7 @@ def _wanted(words: list[bytes], places: np.ndarray, lengths: np.ndarray, frequen
     own = _word_keys(words)
     rare = [words[i] for i in np.flatnonzero(~np.isin(own, frequent))]
     spelling = _byte_grams(rare)[2].values() if rare else []
-    keys = np.concatenate([own, *spelling]).view(np.uint64)
+    keys = np.concatenate([own, *[k for _, k in _word_grams(own[places], lengths)], *spelling]).view(np.uint64)
     return np.unique(keys).view(np.int64)
 
 

@@ -188,6 +188,25 @@ def test_filter_has_room_for_rare_ngrams_beside_many_frequent_ones():
     assert (language_model.levels_in(bits, keys + np.uint32(2**31)) > 0).mean() < 0.02
 
 
+def test_language_model_knows_word_order(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(200)]
+    follows = {w: rng.sample(words, 2) for w in words}
+
+    def text() -> list[str]:
+        found = [rng.choice(words)]
+        while len(found) < 60:
+            found.append(rng.choice(follows[found[-1]]))
+        return found
+
+    ordered = [text() for _ in range(400)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(ordered)]
+    held = [r.doc_id for r in spark.createDataFrame(rows, "doc_id long, text string").where(language_model.held_out()).collect()]
+    rows = [(i, " ".join(rng.sample(ordered[i], 60)) if i in held[::2] else t) for i, t in rows]
+    scores = {r.doc_id: r.score for r in language_model.language_model_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert min(scores[i] for i in held[1::2]) > max(scores[i] for i in held[::2]) + 20
+
+
 def test_edit_fingerprints_follow_edits(spark, docs):
     rng = random.Random(4)
     rows = []
