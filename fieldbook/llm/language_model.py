@@ -46,7 +46,7 @@ FREQUENT_WORDS = 100_000
 BLOCK_BYTES = 6_000_000
 # Lengths of the byte n-grams that spell unknown words. Each is smoothed by the next shorter one, which counts
 # as much as SMOOTHING sightings of the context; the first by all bytes alike. N-grams of words are smoothed alike.
-SPELLING = (1, 2, 4)
+SPELLING = (1, 2, 4, 6)
 LENGTHS = range(1, max(SPELLING) + 1)
 SMOOTHING = 4.0
 
@@ -56,13 +56,13 @@ def held_out(folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1, F.lit(False))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list, list[bytes]]]:
-    """Row numbers, doc_ids and texts of about BLOCK_BYTES at a time."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[tuple], list[bytes]]]:
+    """Row numbers, (doc_id, held out) and texts of about BLOCK_BYTES at a time."""
     rows, ids, texts, size = [], [], [], 0
     for batch in batches:
-        for row, doc_id, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "words")), strict=True):
+        for row, doc_id, held, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "held", "words")), strict=True):
             rows.append(row)
-            ids.append(doc_id)
+            ids.append((doc_id, held))
             texts.append(text)
             size += len(text)
             if size >= BLOCK_BYTES:
@@ -126,7 +126,7 @@ def _word_grams(own: np.ndarray, lengths: np.ndarray) -> list[tuple[np.ndarray,
 
 def _texts(docs: DataFrame) -> DataFrame:
     number = F.monotonically_increasing_id().alias("row")
-    return docs.select(number, F.col("doc_id").cast("long"), text_bytes().alias("words"))
+    return docs.select(number, F.col("doc_id").cast("long"), held_out().alias("held"), text_bytes().alias("words"))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -151,9 +151,16 @@ def _dealt(keys: np.ndarray, segments: int) -> Iterator[tuple[int, slice]]:
             yield i, slice(start, end)
 
 
-def _within(keys: np.ndarray) -> np.ndarray:
-    """What tells keys apart within a segment: 32 bits, far more than the filter itself tells apart."""
-    return (keys ^ keys >> 32).astype(np.uint32)
+def _packed(keys: np.ndarray, segments: int) -> bytes:
+    """Keys of one segment, in order, cut to the 32 bits behind the segment's number: far more than the filter tells
+    apart. Their differences are written byte by byte, as the upper bytes are mostly zero and compress well."""
+    within = (keys.view(np.uint64) << np.uint64(segments.bit_length() - 1) >> np.uint64(32)).astype(np.uint32)
+    return np.diff(within, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32)
+    return steps.ravel().cumsum(dtype=np.uint32)
 
 
 def _bits_of(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
@@ -204,7 +211,7 @@ def language_filter(docs: DataFrame, words: DataFrame, segments: int) -> DataFra
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         n = np.diff(np.append(first, len(keys))) if n is None else np.add.reduceat(n[order], first)
         keys, n = keys[first], n.astype(np.uint32)
-        found = [(i, _within(keys[at]).tobytes(), n[at].tobytes()) for i, at in _dealt(keys, segments)]
+        found = [(i, _packed(keys[at], segments), n[at].tobytes()) for i, at in _dealt(keys, segments)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["segment", "keys", "n"])
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +229,8 @@ def language_filter(docs: DataFrame, words: DataFrame, segments: int) -> DataFra
                 yield rows(np.concatenate(list(_byte_grams(batch["word"].to_pylist())[2].values())))
 
     def fill(table: pa.Table) -> pa.Table:
-        keys, n = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("keys", "n"))
+        keys = np.concatenate([_unpacked(k) for k in table["keys"].to_pylist()])
+        n = np.frombuffer(b"".join(table["n"].to_pylist()), np.uint32)
         bits = fill_segment(keys, n).tobytes()
         return pa.table({"segment": table["segment"][:1], "bits": pa.array([bits], pa.binary())})
 
@@ -277,11 +285,15 @@ class BlockModel:
         return np.exp(np.bincount(word[place > 0], np.log(chance[place > 0]), len(words)))
 
 
-def _wanted(words: list[bytes], places: np.ndarray, lengths: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Distinct keys that a block looks up, in order as unsigned numbers. Frequent words need no spelling."""
+def _wanted(words: list[bytes], places: np.ndarray, lengths: np.ndarray, held: list[bool], frequent: np.ndarray) -> np.ndarray:
+    """Distinct keys that a block looks up, in order as unsigned numbers.
+
+    Only words of held-out texts can be unknown, so the others and frequent words need no spelling.
+    """
     own = _word_keys(words)
-    rare = [words[i] for i in np.flatnonzero(~np.isin(own, frequent))]
-    spelling = _byte_grams(rare)[2].values() if rare else []
+    new = np.bincount(places, np.repeat(held, lengths), len(words)) > 0
+    new[new] = ~np.isin(own[new], frequent)
+    spelling = _byte_grams([words[i] for i in np.flatnonzero(new)])[2].values() if new.any() else []
     keys = np.concatenate([own, *[k for _, k in _word_grams(own[places], lengths)], *spelling]).view(np.uint64)
     return np.unique(keys).view(np.int64)
 
@@ -298,16 +310,16 @@ def _levels(docs: DataFrame, bits: DataFrame, segments: int, known: Broadcast) -
     A row is a text if it has a ``row`` number; else its data are levels from one segment, in the keys' order.
     Texts travel along through the segments, so that a block's texts and look-ups always stem from one run.
     """
-    schema = "segment long, block long, row long, doc_id long, data binary"
-    names = ["segment", "block", "row", "doc_id", "data"]
+    schema = "segment long, block long, row long, doc_id long, held boolean, data binary"
+    names = ["segment", "block", "row", "doc_id", "held", "data"]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, ids, texts in _blocks(batches):
             lengths, words, places = _tokens(texts)
-            keys = _wanted(words, places, lengths, known.value[0])
-            asked = [(i, rows[0], None, None, _within(keys[at]).tobytes()) for i, at in _dealt(keys, segments)]
-            sent = [(row % segments, rows[0], row, i, text) for row, i, text in zip(rows, ids, texts, strict=True)]
-            types = [*[pa.int64()] * 4, pa.binary()]
+            keys = _wanted(words, places, lengths, [held for _, held in ids], known.value[0])
+            asked = [(i, rows[0], None, None, None, _packed(keys[at], segments)) for i, at in _dealt(keys, segments)]
+            sent = [(row % segments, rows[0], row, *i, text) for row, i, text in zip(rows, ids, texts, strict=True)]
+            types = [*[pa.int64()] * 4, pa.bool_(), pa.binary()]
             columns = zip(*asked, *sent, strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
@@ -315,7 +327,7 @@ def _levels(docs: DataFrame, bits: DataFrame, segments: int, known: Broadcast) -
         own = np.frombuffer(segment["bits"][0].as_py() if segment.num_rows else b"", np.uint8)
         asked = pc.is_null(rows["row"]).to_pylist()
         data = [
-            levels_in(own, np.frombuffer(x.as_py(), np.uint32)).tobytes() if a else x.as_py()
+            levels_in(own, _unpacked(x.as_py())).tobytes() if a else x.as_py()
             for a, x in zip(asked, rows["data"], strict=True)
         ]
         return rows.select(names[:-1]).append_column("data", pa.array(data, pa.binary()))
@@ -331,10 +343,10 @@ def _scored_tokens(levels: DataFrame, sums: tuple[int, int, int], known: Broadca
         keys, counts = known.value
         block = block.sort_by([("row", "ascending"), ("segment", "ascending")])
         n = len(block) - block["row"].null_count
-        ids, doc_ids, texts = (block[c][:n].to_pylist() for c in ("row", "doc_id", "data"))
+        ids, doc_ids, held, texts = (block[c][:n].to_pylist() for c in ("row", "doc_id", "held", "data"))
         lengths, words, places = _tokens(texts)
         found = np.frombuffer(b"".join(block["data"][n:].to_pylist()), np.uint8)
-        model = BlockModel(_wanted(words, places, lengths, keys), found, *sums)
+        model = BlockModel(_wanted(words, places, lengths, held, keys), found, *sums)
         own = _word_keys(words)
         at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
         frequent = keys[at] == own if len(keys) else np.zeros(len(own), bool)

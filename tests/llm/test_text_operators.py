@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fieldbook.llm import (
@@ -207,6 +208,15 @@ def test_language_model_knows_word_order(spark):
     assert min(scores[i] for i in held[1::2]) > max(scores[i] for i in held[::2]) + 20
 
 
+def test_language_model_does_not_depend_on_partitions(spark):
+    rows = [(i, f"common words {'abcdefghij'[i % 10] * 5} new{i}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (
+        {r.doc_id: r.score for r in language_model.language_model_scores(docs.repartition(n, "doc_id")).collect()} for n in (1, 9)
+    )
+    assert one == pytest.approx(many)
+
+
 def test_edit_fingerprints_follow_edits(spark, docs):
     rng = random.Random(4)
     rows = []
