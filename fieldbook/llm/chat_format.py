@@ -2,7 +2,8 @@
 
 An example holds all turns before a reply as context, and the reply, which alone is trained on. Turns behind
 the last reply form a closing example with nothing to train on, so that the examples hold every turn. The
-size of a conversation's examples grows with the square of its turns: that is what this form asks for.
+size of a conversation's examples grows with the square of its turns: that is what this form asks for. They are
+written one by one, so a task holds no more than the turns so far and a few examples.
 
 A turn is written as ``[INST] role``, a line break, the text and ``[/INST]``; replies are written as ``<s>``,
 the text and ``</s>``. Control strings inside a text get a backslash behind their first character, and one more
@@ -12,11 +13,16 @@ if they had some before, so reading an example back gives the texts exactly.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldbook.llm.rows import BATCH_BYTES, limit_batches
+
 REPLY = "assistant"
 _CONTROL = re.compile(r"([<\[])(\\*)(/?(?:s>|INST\]))")
 _ESCAPED = re.compile(r"([<\[])\\(\\*/?(?:s>|INST\]))")
@@ -60,27 +66,48 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
     stay. Rows with a null conv_id form one conversation.
     """
 
-    @F.pandas_udf("array<struct<formatted:string,loss_start:long,loss_end:long,closing:boolean>>")
-    def examples(conversations: pd.Series) -> pd.Series:
-        found = []
-        for turns in conversations:
-            rows, context = [], ""
-            for i, turn in enumerate(turns):
-                written = write_turn(turn["role"], turn["text"])
-                last = i + 1 == len(turns)
-                if turn["role"] == REPLY:
-                    start = len(context) + len("<s>")
-                    rows.append((context + written, start, start + len(written) - len("<s></s>"), last))
-                elif last:
-                    rows.append((context + written, 0, 0, True))
-                context += written
-            found.append([dict(zip(("formatted", "loss_start", "loss_end", "closing"), r, strict=True)) for r in rows])
-        return pd.Series(found)
-
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    grouped = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    return grouped.select("conv_id", F.posexplode(examples("turns")).alias("at", "made")).select(
-        "conv_id", (F.col("at") + 1).alias("example"), "made.*"
+    limit_batches(conversations.sparkSession)
+    names = ["conv_id", "example", "formatted", "loss_start", "loss_end", "closing"]
+    types = [pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]
+
+    def examples(turns: Iterator[tuple]) -> Iterator[tuple]:
+        context, number = "", 0
+        for (conv_id, role, text), behind in pairwise(chain(turns, [None])):
+            written = write_turn(role, text)
+            last = behind is None or behind[0] != conv_id
+            if role == REPLY:
+                number += 1
+                start = len(context) + len("<s>")
+                yield conv_id, number, context + written, start, start + len(written) - len("<s></s>"), last
+            elif last:
+                yield conv_id, number + 1, context + written, 0, 0, True
+            context, number = ("", 0) if last else (context + written, number)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is None:
+            return
+        id_type = first.schema.field("conv_id").type
+        columns = (zip(*(b[c].to_pylist() for c in ("conv_id", "role", "text")), strict=True) for b in chain([first], batches))
+        rows, size = [], 0
+        for row in examples(chain.from_iterable(columns)):
+            rows.append(row)
+            size += len(row[2])
+            if size >= BATCH_BYTES:
+                yield batch_of(rows, id_type)
+                rows, size = [], 0
+        if rows:
+            yield batch_of(rows, id_type)
+
+    def batch_of(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
+        arrays = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [id_type, *types], strict=True)]
+        return pa.RecordBatch.from_arrays(arrays, names)
+
+    text = [F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]
+    turns = conversations.select("conv_id", "turn", *text).repartition("conv_id")
+    id_type = conversations.schema["conv_id"].dataType.simpleString()
+    return turns.sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(
+        write, f"conv_id {id_type}, example int, formatted string, loss_start long, loss_end long, closing boolean"
     )
 
 

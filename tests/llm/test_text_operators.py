@@ -277,6 +277,19 @@ def test_chat_examples_read_back(spark):
     assert all(unescape(escape(t or "")) == (t or "") for t in nasty)
 
 
+def test_examples_of_a_long_conversation(spark):
+    # Made-up turns: their examples have 2.5 GB together.
+    turns = spark.range(10_000).select(
+        F.lit(None).cast("long").alias("conv_id"),
+        F.col("id").cast("int").alias("turn"),
+        F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"),
+        F.lpad(F.col("id").cast("string"), 100, "x").alias("text"),
+    )
+    found = chat_examples(turns).agg(F.count("*"), F.max("example"), F.sum(F.col("closing").cast("int")), F.sum(F.length("formatted")))
+    pair = len("[INST] user\n[/INST]<s></s>") + 200
+    assert found.first()[:] == (5_000, 5_000, 1, pair * 5_000 * 5_001 // 2)
+
+
 def test_empty_tables(spark, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     for found in (
