@@ -29,6 +29,8 @@ from fieldbook.session import checkpoint_dir
 SEED = 20160
 SAMPLES = 128
 BANDS, BAND_STEPS = 24, 5
+# Fingerprints of a large band in each block.
+BLOCK_ROWS = 2_000
 PERIOD = 4096
 LEAST_SCALE = 4
 HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
@@ -116,38 +118,70 @@ def fingerprint_likeness(a: str, b: str) -> Column:
     return likeness(a, b)
 
 
-def similar_texts(docs: DataFrame, least: float = 0.7) -> DataFrame:
-    """doc_id, fingerprint and group of each document; ``group`` is the smallest fingerprint that links reach.
+def _shared_bands(prints: DataFrame) -> DataFrame:
+    """tile, second and fingerprint: the fingerprints to compare in each tile, at their lesser or second scale.
 
-    Two texts are linked if they share a band of sampled steps and their samples agree in at least the share
-    ``least``. Equal fingerprints are compared once. Null ids and repeated rows stay, each with its group.
+    A tile is a band of sampled steps that several fingerprints share. Those of a large band are dealt into
+    blocks, with a tile for every two blocks, so that any two fingerprints still meet.
     """
-    checkpoint_dir(docs.sparkSession)
-    rows = docs.select("doc_id", edit_fingerprint().alias("fingerprint")).checkpoint()
     steps = np.random.default_rng(SEED + 1).integers(0, SAMPLES // 2, (BANDS, BAND_STEPS))
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["fingerprint"].to_pylist():
-                scale = int(text[:2], 16)
-                both = [(scale + s, text[2 + SAMPLES * s : 2 + SAMPLES * (s + 1)]) for s in (0, 1)]
-                keys = [hash((s, i, *(int(x[k], 16) for k in band))) for s, x in both for i, band in enumerate(steps.tolist())]
-                samples = [x for _, x in both for _ in steps]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.int64()), pa.array(samples), pa.array([text] * len(keys))], ["band", "samples", "fingerprint"]
-                )
+            if not batch.num_rows:
+                continue
+            texts = batch["fingerprint"].to_pylist()
+            x = np.frombuffer("".join(texts).encode(), np.uint8).reshape(len(texts), -1)[:, 2:].astype(np.int64)
+            digits = np.where(x < 58, x - 48, x - 87)
+            scales = np.array([int(t[:2], 16) for t in texts])[:, None]
+            for second in (0, 1):
+                values = digits[:, SAMPLES * second + steps] @ 16 ** np.arange(BAND_STEPS)
+                keys = ((scales + second) * BANDS + np.arange(BANDS)) * 16**BAND_STEPS + values
+                columns = [keys.ravel(), np.repeat(batch["id"].to_numpy(), BANDS), np.full(keys.size, second)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["band", "id", "second"])
+
+    prints = prints.withColumn("id", F.xxhash64("fingerprint"))
+    banded = prints.mapInArrow(bands, "band long, id long, second long")
+    blocks = F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), blocks).where("n > 1").drop("n")
+    own, other = F.pmod("id", "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    met = banded.join(shared, "band").select("band", "id", "second", own.alias("own"), other.alias("other"))
+    tile = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
+    return met.select(tile, "id", "second").join(prints, "id").select("tile", "second", "fingerprint")
+
+
+def fingerprint_groups(prints: DataFrame, least: float = 0.7) -> DataFrame:
+    """fingerprint and group of each distinct fingerprint that is linked to another one; see ``similar_texts``."""
+    checkpoint_dir(prints.sparkSession)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "band"):
-            x = np.frombuffer("".join(table["samples"].to_pylist()).encode(), np.uint8).reshape(-1, SAMPLES)
-            root = forest_within(table["band"].to_numpy(), lambda a, b, x=x: _agreement(x[a], x[b]) >= least)
-            linked = np.flatnonzero(root != np.arange(len(root)))
+        for table in whole_groups(batches, "tile"):
             names = table["fingerprint"]
+            both = np.frombuffer("".join(names.to_pylist()).encode(), np.uint8).reshape(len(table), -1)[:, 2:]
+            x = np.where(table["second"].to_numpy()[:, None] == 0, both[:, :SAMPLES], both[:, SAMPLES:])
+            root = forest_within(table["tile"].to_numpy(), lambda a, b, x=x: _agreement(x[a], x[b]) >= least)
+            linked = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays(
                 [names.take(pa.array(i)).combine_chunks() for i in (linked, root[linked])], ["u", "v"]
             )
 
-    banded = rows.select("fingerprint").distinct().mapInArrow(bands, "band long, samples string, fingerprint string")
-    links = banded.repartition("band").sortWithinPartitions("band").mapInArrow(compare, "u string, v string")
-    groups = connected_components(links).withColumnsRenamed({"node": "fingerprint", "component": "group"})
-    return rows.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", F.coalesce("group", "fingerprint").alias("group"))
+    tiles = _shared_bands(prints.select("fingerprint").distinct())
+    links = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "u string, v string")
+    return connected_components(links).withColumnsRenamed({"node": "fingerprint", "component": "group"})
+
+
+def with_group(rows: DataFrame, least: float = 0.7) -> DataFrame:
+    """``rows`` with the ``group`` of their fingerprint. They are read several times, so they should be checkpointed."""
+    groups = fingerprint_groups(rows, least)
+    return rows.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
+
+
+def similar_texts(docs: DataFrame, least: float = 0.7) -> DataFrame:
+    """doc_id, fingerprint and group of each document; ``group`` is the smallest fingerprint that links reach.
+
+    Two texts are linked if they share a band of sampled steps and their samples agree in at least the share
+    ``least``. Equal fingerprints are compared once. Null ids and repeated rows stay, each with its group.
+    """
+    checkpoint_dir(docs.sparkSession)
+    rows = docs.select("doc_id", edit_fingerprint().alias("fingerprint")).checkpoint()
+    return with_group(rows, least).select("doc_id", "fingerprint", "group")

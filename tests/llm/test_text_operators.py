@@ -236,6 +236,16 @@ def test_edit_fingerprints_follow_edits(spark, docs):
     assert len({r.group for r in groups if r.doc_id in (0, 64)}) == 1
 
 
+def test_large_bands_are_split_without_losing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(edit_fingerprints, "BLOCK_ROWS", 10)
+    prints = spark.range(60).select(F.concat(F.lit("04"), F.lpad(F.hex(F.col("id") + 32), 2 * edit_fingerprints.SAMPLES, "1")).alias("fingerprint"))
+    prints = prints.select(F.lower("fingerprint").alias("fingerprint"))
+    tiles = edit_fingerprints._shared_bands(prints).groupBy("tile", "second").agg(F.collect_set("fingerprint").alias("f")).collect()
+    assert max(len(t.f) for t in tiles) < 40
+    met = {(a, b) for t in tiles for a in t.f for b in t.f if a < b}
+    assert len(met) == 60 * 59 // 2
+
+
 def test_token_counts_match_the_library(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
