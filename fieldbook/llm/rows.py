@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: words, row keys and streams of whole groups."""
+"""Helpers shared by the text operators: words, row keys, vectors and streams of whole groups."""
 
 from __future__ import annotations
 
@@ -95,3 +95,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000
         count += table.num_rows
     if held:
         yield pa.concat_tables(held)
+
+
+def whole_vectors(vector: str, scale: int, offset: int = 0) -> tuple[Column, Column]:
+    """Whether a vector is there with finite entries only, and the vector on the grid: floor(scale * entry) + offset."""
+    finite = F.forall(vector, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))  # NaN exceeds infinity
+    usable = F.coalesce(finite, F.lit(False))
+    return usable, F.transform(vector, lambda c: F.floor(c.cast("double") * scale) + F.lit(offset).cast("long"))
+
+
+def matrix_of(column: pa.Array) -> np.ndarray:
+    """A batch of vectors of equal length as rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
