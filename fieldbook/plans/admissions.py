@@ -321,6 +321,20 @@ def column_type_report(raw: DataFrame, na_values: tuple[str, ...] = LOAD_NA_VALU
     return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def extract_retyped(raw: DataFrame, na_values: tuple[str, ...] = LOAD_NA_VALUES) -> DataFrame:
+    """The extract as a load would type it: sentinels become null, and text columns take the type they allow.
+
+    The types are those of ``column_type_report``, decided by one aggregate over all rows. Columns that stay
+    text keep every other value as it is; columns that already have a type are not touched.
+    """
+    types = {r["column_name"]: r["inferred_type"] for r in column_type_report(raw, na_values).collect()}
+    typed = {}
+    for name, kind in types.items():
+        value = F.when(~strip_space(name).isin(*na_values), F.col(name))
+        typed[name] = value if kind == "string" else strip_space(value).cast(kind)
+    return raw.withColumns(typed)
+
+
 # --------------------------------------------------------------------------------------------------
 # The study end to end
 # --------------------------------------------------------------------------------------------------
@@ -414,6 +428,10 @@ def column_type_report_job(spark: SparkSession, root: str) -> DataFrame:
     return column_type_report(read_table(spark, root, "colleges"))
 
 
+def extract_retyped_job(spark: SparkSession, root: str) -> DataFrame:
+    return extract_retyped(read_table(spark, root, "colleges"))
+
+
 def ols_residuals_job(spark: SparkSession, root: str) -> DataFrame:
     return ols_residuals(_clean(spark, root))
 

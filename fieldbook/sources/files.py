@@ -14,22 +14,39 @@ def _schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files with a header row. A declared schema is used when given, otherwise types are inferred."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(_schema(schema)).option("enforceSchema", False).csv(path)
+# How CSV files are written and read: a header in each file, quotes doubled within quoted fields, which may hold
+# line breaks, and blanks kept. So a text comes back as it was, but for an empty one, which comes back null.
+CSV_FORMAT = {
+    "header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def csv_scan(
+    spark: SparkSession, path: str, schema: StructType | str, broken: str | None = None, line_end: str = "\n"
+) -> DataFrame:
+    """Read CSV files with a header row each as one table of the declared schema.
+
+    An empty field is null. A record with a value that does not fit its column, or with too many or too few
+    fields, ends the job; if ``broken`` names a further text column, such a record stays, with its own text there
+    and null for what could not be read. A file whose header names other columns always ends the job. Since a
+    field may hold line breaks, one task reads a whole file.
+    """
+    st = _schema(schema)
+    reader = spark.read.options(**CSV_FORMAT).options(multiLine=True, lineSep=line_end, enforceSchema=False)
+    if broken is None:
+        return reader.schema(st).option("mode", "FAILFAST").csv(path)
+    with_text = StructType([*st.fields, StructField(broken, StringType())])
+    return reader.schema(with_text).option("columnNameOfCorruptRecord", broken).csv(path)
 
 
 def csv_sink(df: DataFrame, path: str, partition_by: Iterable[str] = (), single_file: bool = False) -> str:
-    """Write ``df`` as CSV with a header row and no index column; returns the path written.
+    """Write ``df`` as CSV with a header row and no index column, for ``csv_scan``; returns the path written.
 
-    ``single_file`` collapses the output to one part file for small report tables (a submission, a pick
-    sheet); large tables keep one file per partition.
+    ``single_file`` collapses the output to one part file for small report tables (a pick sheet); large tables
+    keep one file per partition.
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").option("header", True)
+    writer = out.write.mode("overwrite").options(**CSV_FORMAT)
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)

@@ -108,3 +108,23 @@ def test_study_writes_every_table(spark, sf001, tmp_out):
     assert out["slope"] == pytest.approx(coef["estimate"])
     for name in ["colleges_clean", "region_counts", "adm_rate_histogram", "qq_table", "trend_line"]:
         assert spark.read.parquet(f"{tmp_out}/{name}").count() > 0
+
+
+def test_extract_retyped_agrees_with_its_report(spark, odd_root):
+    # Made-up columns beside the extract's own: whole numbers, decimals, words and sentinels as text.
+    raw = a.read_table(spark, odd_root, "colleges").withColumns(
+        {
+            "seats": F.when(F.col("UNITID") % 3 == 0, " NA ").otherwise(F.concat(F.lit(" "), F.col("HIGHDEG").cast("string"))),
+            "fee": F.when(F.col("UNITID") % 3 == 0, "PrivacySuppressed").otherwise("1.50"),
+            "note": F.when(F.col("UNITID") % 3 == 0, "").otherwise(" as is "),
+            "nothing": F.lit("NA"),
+        }
+    )
+    got = a.extract_retyped(raw)
+    report = {r["column_name"]: r["inferred_type"] for r in a.column_type_report(raw).collect()}
+    assert dict(got.dtypes) == {**dict(raw.dtypes), **report}
+    assert [report[c] for c in ("seats", "fee", "note", "nothing")] == ["bigint", "double", "string", "string"]
+    missing = F.col("UNITID") % 3 == 0
+    assert got.where(missing & F.coalesce("seats", "fee", "note", "nothing").isNotNull()).count() == 0
+    wrong = (F.col("seats") != F.col("HIGHDEG")) | (F.col("fee") != 1.5) | (F.col("note") != " as is ")
+    assert got.where(~missing & F.coalesce(wrong, F.lit(True))).count() == 0
