@@ -1,100 +1,97 @@
 """Nearest site by great-circle distance.
 
-Two exact strategies, chosen by the size of the site table (counted first):
-
-* **Few sites** (up to ``broadcast_limit``): the sites become one array in a one-row table that is
-  broadcast to every task; each point takes the minimum of (distance, site order, name) over the array.
-  Points are never shuffled.
-* **Many sites**: points and sites become 3-D unit vectors bucketed into cubes of edge ``e``. Each site is
-  copied to the 27 cubes around its own, points join sites on their cube (an equi-join, so both sides are
-  hash partitioned), and a point whose best candidate lies within chord ``e`` is final: every site closer
-  than that lies in the neighbouring cubes. Remaining points retry with cubes four times larger. Sites at
-  one location are first reduced to the one with the smallest order, so a crowded spot adds one candidate.
+Sites are cut into leaves of a few neighbours, halving the widest direction each time, so that leaves are small where
+sites are dense. The points of a batch are grouped the same way. A group is compared only with leaves that can hold the
+nearest site of one of its points, judged by the boxes around both. Points are never shuffled. Sites travel to them in
+blocks of bounded size, one block for most tables.
 
 Ties in distance go to the smallest site order. A point without coordinates is kept with NULL outputs.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.functions.geo import EARTH_RADIUS_MILES, haversine_miles
+from fieldbook.functions.geo import haversine_miles
 from fieldbook.functions.numbers import nan_to_null
 
-# Largest site table broadcast whole to every task.
-BROADCAST_SITE_LIMIT = 20000
-# Cube edges (in unit-sphere chord length) tried in turn by the bucketed search; the last covers the sphere.
-CUBE_EDGES = (0.002, 0.008, 0.032, 0.128, 0.512, 2.1)
+# Sites sent to the tasks at a time, sites of a leaf, and points of a group.
+BLOCK_SITES, LEAF_SITES, GROUP_POINTS = 200_000, 32, 64
+# Sites whose squared chord exceeds the least one by no more than this (about half a metre, for a site at the point)
+# are all handed on, and the exact distance decides.
+ROUNDING = 1e-14
 
 
-def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
-    p, l = F.radians(lat), F.radians(lon)
-    return F.cos(p) * F.cos(l), F.cos(p) * F.sin(l), F.sin(p)
+def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    p, q = np.radians(lat), np.radians(lon)
+    return np.column_stack([np.cos(p) * np.cos(q), np.cos(p) * np.sin(q), np.sin(p)])
 
 
-def _located(points: DataFrame, lat: str, lon: str) -> Column:
-    return nan_to_null(F.col(lat)).isNotNull() & nan_to_null(F.col(lon)).isNotNull()
+def _halved(x: np.ndarray, rows: np.ndarray, most: int) -> list[np.ndarray]:
+    """``rows`` in parts of at most ``most`` neighbours."""
+    if len(rows) <= most:
+        return [rows]
+    half = len(rows) // 2
+    rows = rows[np.argpartition(x[rows, np.ptp(x[rows], axis=0).argmax()], half)]
+    return _halved(x, rows[:half], most) + _halved(x, rows[half:], most)
 
 
-def _best(points_lat: Column, points_lon: Column, s: Column) -> Column:
-    return F.struct(
-        haversine_miles(points_lat, points_lon, s["lat"], s["lon"]).alias("d"),
-        s["order"].alias("order"),
-        s["name"].alias("name"),
-    )
+class SiteIndex:
+    """The leaves of a block of sites, with a box around each."""
+
+    def __init__(self, sites: pa.StructArray):
+        self.sites = sites
+        self.x = _unit_vectors(*(sites.field(c).to_numpy(zero_copy_only=False) for c in ("lat", "lon")))
+        self.leaves = _halved(self.x, np.arange(len(sites)), LEAF_SITES)
+        self.low, self.high = (np.array([f(self.x[leaf], axis=0) for leaf in self.leaves]) for f in (np.min, np.max))
+
+    def near(self, lat: np.ndarray, lon: np.ndarray) -> pa.ListArray:
+        """For each point, its nearest site and those about as near."""
+        points, found, counts = _unit_vectors(lat, lon), [], np.zeros(len(lat), np.int64)
+        groups = _halved(points, np.arange(len(points)), GROUP_POINTS) if len(points) else []
+        for group in groups:
+            x = points[group]
+            low, high = x.min(axis=0), x.max(axis=0)
+            least = (np.maximum(np.maximum(self.low - high, low - self.high), 0) ** 2).sum(axis=1)
+            most = (np.maximum(np.abs(self.high - low), np.abs(high - self.low)) ** 2).sum(axis=1)
+            some = np.concatenate([self.leaves[i] for i in np.flatnonzero(least <= most.min() + ROUNDING)])
+            chord = sum((x[:, None, k] - self.x[some, k]) ** 2 for k in range(3))
+            point, site = np.nonzero(chord <= chord.min(axis=1, keepdims=True) * (1 + 1e-9) + ROUNDING)
+            counts[group] = np.bincount(point, minlength=len(group))
+            found.append(some[site])
+        order = np.concatenate([np.zeros(0, np.int64), *groups])
+        starts = np.cumsum(counts[order]) - counts[order]
+        at = np.repeat(starts[np.argsort(order)], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        rows = np.concatenate([np.zeros(0, np.int64), *found])[at]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), self.sites.take(pa.array(rows)))
+
 
+def _near(index: Broadcast[SiteIndex], kind: str) -> Callable[[Column, Column], Column]:
+    """A column function of latitude and longitude: the sites of a block that may be the nearest."""
 
-def _broadcast_nearest(points: DataFrame, sites: DataFrame, lat: str, lon: str) -> DataFrame:
-    site_array = sites.agg(F.collect_list(F.struct("lat", "lon", "order", "name")).alias("_sites"))
-    joined = points.join(F.broadcast(site_array), how="inner")
-    best = F.array_min(F.transform("_sites", lambda s: _best(F.col(lat), F.col(lon), s)))
-    return joined.withColumn("_best", best).drop("_sites")
-
-
-def _cube_key(x: Column, y: Column, z: Column, edge: float) -> list[Column]:
-    return [F.floor(c / F.lit(edge)).cast("bigint") for c in (x, y, z)]
-
-
-def _bucketed_nearest(points: DataFrame, sites: DataFrame, key: str, lat: str, lon: str) -> DataFrame:
-    sx, sy, sz = _unit_vector(F.col("lat"), F.col("lon"))
-    site_vec = sites.select("lat", "lon", "order", "name", sx.alias("sx"), sy.alias("sy"), sz.alias("sz"))
-    px, py, pz = _unit_vector(F.col(lat), F.col(lon))
-    todo = points.select("*", px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
-    offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
-    done = None
-    for level, edge in enumerate(CUBE_EDGES):
-        cx, cy, cz = _cube_key(F.col("sx"), F.col("sy"), F.col("sz"), edge)
-        spread = (
-            site_vec.select("lat", "lon", "order", "name", cx.alias("bx"), cy.alias("by"), cz.alias("bz"))
-            .select("*", F.explode(offsets).alias("ox")).select("*", F.explode(offsets).alias("oy"))
-            .select("*", F.explode(offsets).alias("oz"))
-            .select(
-                (F.col("bx") + F.col("ox")).alias("_cx"), (F.col("by") + F.col("oy")).alias("_cy"),
-                (F.col("bz") + F.col("oz")).alias("_cz"), F.struct("lat", "lon", "order", "name").alias("_s"),
-            )
-        )
-        kx, ky, kz = _cube_key(F.col("_px"), F.col("_py"), F.col("_pz"), edge)
-        probe = todo.select(F.col(key).alias("_k"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"),
-                            kx.alias("_cx"), ky.alias("_cy"), kz.alias("_cz"))
-        cand = probe.join(spread, ["_cx", "_cy", "_cz"], "inner")
-        best = cand.groupBy("_k").agg(F.min(_best(F.col("_lat"), F.col("_lon"), F.col("_s"))).alias("_best"))
-        # Chord e on the unit sphere is the arc 2 asin(e / 2); any site within it is in the 27 cubes.
-        radius = EARTH_RADIUS_MILES * 2 * math.asin(min(edge / 2, 1.0))
-        last = level == len(CUBE_EDGES) - 1
-        final = best if last else best.where(F.col("_best.d") <= F.lit(radius))
-        done = final if done is None else done.unionByName(final)
-        if not last:
-            todo = todo.join(final.select(F.col("_k").alias(key)), key, "left_anti")
-    return points.join(done.withColumnRenamed("_k", key), key, "left")
+    @F.arrow_udf(f"array<{kind}>")
+    def near(lat: pa.Array, lon: pa.Array) -> pa.Array:
+        return index.value.near(lat.to_numpy(zero_copy_only=False), lon.to_numpy(zero_copy_only=False))
+
+    return near
+
+
+def _best_of(near: Column, lat: Column, lon: Column) -> Column:
+    """The (distance, order, name) of the nearest of a list of sites."""
+    return F.array_min(F.transform(near, lambda s: F.struct(
+        haversine_miles(lat, lon, s["lat"], s["lon"]).alias("d"), s["order"].alias("order"), s["name"].alias("name")
+    )))
 
 
 def nearest_site(
     points: DataFrame,
     sites: DataFrame,
-    key: str = "id",
     lat: str = "lat",
     lon: str = "lon",
     site_name: str = "site_name",
@@ -103,29 +100,30 @@ def nearest_site(
     site_lon: str = "lon",
     out_name: str = "closest_office",
     out_distance: str = "distance_miles",
-    broadcast_limit: int = BROADCAST_SITE_LIMIT,
 ) -> DataFrame:
     """``points`` with the name of and distance in miles to the closest site.
 
-    ``key`` must identify a point. Sites with a missing coordinate are ignored.
+    Sites with a missing coordinate are ignored; without any site, all points have NULL outputs.
     """
-    site_rows = sites.select(
-        nan_to_null(F.col(site_lat)).alias("lat"), nan_to_null(F.col(site_lon)).alias("lon"),
-        F.col(site_order).alias("order"), F.col(site_name).alias("name"),
-    ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    located = _located(points, lat, lon)
-    have = points.where(located)
-    missing = points.where(~located | located.isNull())
-    if site_rows.count() <= broadcast_limit:
-        found = _broadcast_nearest(have, site_rows, lat, lon)
-    else:
-        # One site per location: the one with the smallest order wins every tie there anyway.
-        distinct = site_rows.groupBy("lat", "lon").agg(F.min(F.struct("order", "name")).alias("s")).select(
-            "lat", "lon", "s.order", "s.name"
-        )
-        found = _bucketed_nearest(have, distinct, key, lat, lon)
-    out_cols = [F.col(c) for c in points.columns]
-    found = found.select(*out_cols, F.col("_best.name").alias(out_name), F.col("_best.d").alias(out_distance))
-    none = missing.select(*out_cols, F.lit(None).cast(sites.schema[site_name].dataType).alias(out_name),
-                          F.lit(None).cast("double").alias(out_distance))
-    return found.unionByName(none)
+    spark = points.sparkSession
+    located = sites.select(
+        nan_to_null(F.col(site_lat).cast("double")).alias("lat"), nan_to_null(F.col(site_lon).cast("double")).alias("lon"),
+        F.struct(F.col(site_order).alias("order"), F.col(site_name).alias("name")).alias("s"),
+    ).where("lat is not null and lon is not null")
+    # One site for each location: the one with the smallest order wins every tie there.
+    single = located.groupBy("lat", "lon").agg(F.min("s").alias("s")).select(F.struct("lat", "lon", "s.order", "s.name").alias("site"))
+    kind = single.schema["site"].dataType.simpleString()
+    blocks = -(-single.count() // BLOCK_SITES)
+    px, py = nan_to_null(F.col(lat).cast("double")), nan_to_null(F.col(lon).cast("double"))
+    best = [F.lit(None).cast(f"struct<d:double,order:{dict(sites.dtypes)[site_order]},name:{dict(sites.dtypes)[site_name]}>")]
+    for block in range(blocks):
+        mine = single.where(F.pmod(F.xxhash64("site"), F.lit(blocks)) == block).toArrow()["site"].combine_chunks()
+        if not len(mine):
+            continue
+        index = spark.sparkContext.broadcast(SiteIndex(mine))
+        near = _near(index, kind)(F.coalesce(px, F.lit(0.0)), F.coalesce(py, F.lit(0.0)))
+        best.append(_best_of(near, px, py))
+    found = F.when(px.isNotNull() & py.isNotNull(), F.array_min(F.array(*best)))
+    return points.withColumn("_best", found).select(
+        *points.columns, F.col("_best.name").alias(out_name), F.col("_best.d").alias(out_distance)
+    )

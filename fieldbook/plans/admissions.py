@@ -8,16 +8,17 @@ per-row diagnostics attach the one-row fit to the rows by a broadcast join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions.distributions import NORMAL_Q75, f_p_value, normal_quantile, t_p_value
-from fieldbook.functions.hashing import keyed_uniform
 from fieldbook.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER, nan_to_null, parse_plain_decimal, strip_space
 from fieldbook.operators.least_squares import simple_fit
 from fieldbook.operators.ranking import global_row_number
 from fieldbook.operators.summaries import global_summary, group_counts, grouped_summary, histogram, bin_index
-from fieldbook.session import job_table, scratch_path
+from fieldbook.session import checkpoint_dir, job_table, scratch_path
 from fieldbook.sources.files import publish, write_table
 from fieldbook.sources.tables import read_table
 
@@ -40,6 +41,8 @@ NA_SENTINELS = ("", "NA", "PrivacySuppressed", "NULL")
 LOAD_NA_VALUES = ("", "NA", "PrivacySuppressed")
 # Width of the admission-rate bins of histograms and density tables.
 RATE_BIN_WIDTH = 0.05
+# Distinct admission rates that one task of the permutation test draws from.
+RATES_IN_CHUNK = 4096
 
 CLEAN_COLUMNS = [
     "UNITID", "institution", "num_branch", "adm_rate", "region", "CITY", "STABBR", "HIGHDEG",
@@ -244,45 +247,47 @@ def qq_table(clean: DataFrame) -> DataFrame:
 
 
 def permutation_test(clean: DataFrame, reps: int = 10000, seed: int = 42) -> DataFrame:
-    """Difference in mean admission rate, multi-branch minus single-branch institutions, with its
-    permutation p-value.
+    """Difference in mean admission rate, multi-branch minus single-branch institutions, with its permutation p-value.
 
-    Each replicate relabels the rows uniformly at random with the group sizes kept: the n1 rows with the
-    smallest keyed draw (seed, replicate, UNITID) form group 1. Replicates are independent groups, so they
-    spread across tasks; within one, only the running sum of the smallest n1 draws is needed.
+    Each replicate relabels the rows uniformly at random with the group sizes kept. Only how often each rate falls to
+    the first group matters, so no row is copied: rates are counted, and the distinct ones dealt into chunks. A
+    replicate first draws how many rows of each chunk it takes, the same in every task, then how many of each rate. So
+    what moves grows with replicates times chunks. Up to 10^9 institutions can be drawn from.
     """
-    rate = nan_to_null("adm_rate")
-    rows = clean.where(rate.isNotNull() & F.col("num_branch").isNotNull()).select(
-        "UNITID", rate.alias("y"), (F.col("num_branch") > 1).alias("g2")
-    )
-    stats = rows.agg(
-        F.count(F.when(~F.col("g2"), 1)).alias("n1"),
-        F.count(F.when(F.col("g2"), 1)).alias("n2"),
-        F.sum("y").alias("total"),
-        F.avg(F.when(F.col("g2"), F.col("y"))).alias("m2"),
-        F.avg(F.when(~F.col("g2"), F.col("y"))).alias("m1"),
-    ).select("n1", "n2", "total", (F.col("m2") - F.col("m1")).alias("observed"))
-    reps_rows = rows.select("UNITID", "y", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep"))
-    drawn = reps_rows.join(F.broadcast(stats.select("n1")), how="inner").select(
-        "rep", "y", "n1",
-        keyed_uniform(F.concat_ws(":", F.col("rep").cast("string"), F.col("UNITID").cast("string")), seed, "perm").alias("u"),
-        F.col("UNITID"),
-    )
-    # Per replicate, the sum of y over the n1 smallest draws: rank inside the replicate only.
-    w = Window.partitionBy("rep").orderBy("u", "UNITID")
-    first = drawn.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= F.col("n1"))
-    s1 = first.groupBy("rep").agg(F.sum("y").alias("s1"))
-    per_rep = s1.join(F.broadcast(stats), how="inner").select(
-        "rep", ((F.col("total") - F.col("s1")) / F.col("n2") - F.col("s1") / F.col("n1")).alias("d"), "observed"
-    )
-    hits = per_rep.agg(F.sum(F.when(F.abs(F.col("d")) >= F.abs(F.col("observed")) - F.lit(1e-12), 1).otherwise(0)).alias("hits"))
-    both = (F.col("n1") > 0) & (F.col("n2") > 0)
-    return stats.join(F.broadcast(hits), how="left").select(
-        F.col("n1").cast("bigint").alias("n1"),
-        F.col("n2").cast("bigint").alias("n2"),
-        F.when(both, F.col("observed")).alias("observed"),
-        F.when(both, F.coalesce(F.col("hits"), F.lit(0)) / F.lit(float(reps))).alias("p_value"),
-    )
+    spark = clean.sparkSession
+    checkpoint_dir(spark)
+    rate = nan_to_null("adm_rate").alias("y")
+    second = (F.col("num_branch") > 1).alias("second")
+    rates = clean.where(F.col("num_branch").isNotNull()).select(rate, second).where("y is not null").groupBy("y").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("second").alias("n2")
+    ).checkpoint()
+    sums = (rates.agg(F.sum("n"), F.sum("n2"), F.sum(F.col("y") * F.col("n")), F.sum(F.col("y") * F.col("n2")), F.count("*"))).first()
+    n, n2, total, total2, distinct = (v or 0 for v in sums)
+    n1 = n - n2
+    result = "n1 bigint, n2 bigint, observed double, p_value double"
+    if not n1 or not n2:
+        return spark.createDataFrame([(n1, n2, None, None)], result)
+    observed = total2 / n2 - (total - total2) / n1
+    chunks = -(-distinct // RATES_IN_CHUNK)
+    dealt = rates.withColumn("chunk", F.pmod(F.xxhash64("y"), F.lit(chunks)))
+    sizes = {r["chunk"]: r["n"] for r in dealt.groupBy("chunk").agg(F.sum("n").alias("n")).collect()}
+    order = sorted(sizes)
+
+    def draw(table: pa.Table) -> pa.Table:
+        table = table.sort_by("y")
+        y, n = table["y"].to_numpy(), table["n"].to_numpy()
+        chunk, found = table["chunk"][0].as_py(), np.empty(reps)
+        for rep in range(reps):
+            common = np.random.default_rng([seed, rep])
+            taken = common.multivariate_hypergeometric([sizes[c] for c in order], n1, method="marginals")[order.index(chunk)]
+            own = np.random.default_rng([seed, rep, chunk])
+            found[rep] = own.multivariate_hypergeometric(n, taken, method="marginals") @ y
+        return pa.table({"rep": np.arange(reps), "s1": found})
+
+    sums1 = dealt.groupBy("chunk").applyInArrow(draw, "rep long, s1 double").groupBy("rep").agg(F.sum("s1").alias("s1"))
+    difference = (F.lit(total) - F.col("s1")) / n2 - F.col("s1") / n1
+    hits = sums1.where(F.abs(difference) >= abs(observed) - 1e-12).count()
+    return spark.createDataFrame([(n1, n2, observed, hits / reps)], result)
 
 
 def column_type_report(raw: DataFrame, na_values: tuple[str, ...] = LOAD_NA_VALUES) -> DataFrame:

@@ -22,8 +22,9 @@ from fieldbook.functions.hashing import keyed_fold, keyed_normal, keyed_uniform
 from fieldbook.functions.numbers import nan_to_null, strip_space
 from fieldbook.operators.least_squares import LinearFit, fit_linear, fit_one, linear_sums, solve_sums
 from fieldbook.operators.logistic import fit_logistic, predict_logistic
-from fieldbook.operators.ranking import exact_quantiles, global_row_number
-from fieldbook.session import scratch_path
+from fieldbook.operators.quantiles import exact_quantiles
+from fieldbook.operators.ranking import global_row_number, neighbour_correlation
+from fieldbook.session import checkpoint_dir, scratch_path
 from fieldbook.sources.tables import read_table
 
 # The six measures a print must carry to be kept.
@@ -69,11 +70,14 @@ def parse_trade_time(ts: Column) -> Column:
     )
 
 
-def _checked_prints(raw: DataFrame) -> DataFrame:
-    """One row per trade_id (resends collapse), parsed time and the reason a print is dropped, if any."""
-    # Copies of a print differ at most in when they were received: keep the first receipt.
+def first_receipts(raw: DataFrame) -> DataFrame:
+    """One row per trade_id. Copies of a print differ at most in when they were received: the first receipt stays."""
     fields = ["received_at", "symbol", "venue", "ts", *MEASURES]
-    unique = raw.groupBy("trade_id").agg(F.min(F.struct(*fields)).alias("p")).select("trade_id", "p.*")
+    return raw.groupBy("trade_id").agg(F.min(F.struct(*fields)).alias("p")).select("trade_id", "p.*")
+
+
+def checked_prints(unique: DataFrame) -> DataFrame:
+    """Prints with their parsed time and the ``reason`` a print is dropped, if any."""
     measures = [nan_to_null(F.col(m)).alias(m) for m in MEASURES]
     rows = unique.select("trade_id", "symbol", "venue", F.col("ts").alias("ts_text"),
                          parse_trade_time(F.col("ts")).alias("ts"), *measures, "received_at")
@@ -87,25 +91,32 @@ def _checked_prints(raw: DataFrame) -> DataFrame:
 def with_treatment(kept: DataFrame) -> DataFrame:
     """``treated`` = 1 for a trade larger than the exact median trade size of ``kept``.
 
-    The median is found by distributed ranking (no single task holds all sizes) and broadcast back as one
-    row.
+    The median is found in two passes over the sizes (no task holds them all) and broadcast back as one row.
     """
-    med = exact_quantiles(
-        kept.select(F.lit("trade_size").alias("name"), "trade_size", "trade_id"), "name", "trade_size", "trade_id", [0.5]
-    ).select(F.col("q0").alias("_threshold"))
+    med = exact_quantiles(kept, [], "trade_size", [0.5]).select(F.col("quantiles")[0].alias("_threshold"))
     return kept.join(F.broadcast(med), how="left").select(
         *[c for c in kept.columns], (F.col("trade_size") > F.col("_threshold")).cast("int").alias("treated")
     )
 
 
-def trades_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cleaned trades, quarantine). The quarantine holds each dropped print once, with its reason."""
-    checked = _checked_prints(raw)
-    kept = checked.where(F.col("reason").isNull()).select("trade_id", "symbol", "venue", "ts", *MEASURES)
-    quarantine = checked.where(F.col("reason").isNotNull()).select(
+def kept_prints(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNull()).select("trade_id", "symbol", "venue", "ts", *MEASURES)
+
+
+def dropped_prints(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).select(
         "trade_id", "symbol", "venue", "ts_text", *MEASURES, "received_at", "reason"
     )
-    return with_treatment(kept).select(*CLEAN_COLUMNS), quarantine
+
+
+def trades_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(cleaned trades, quarantine). The quarantine holds each dropped print once, with its reason.
+
+    Resends are removed and times parsed once: both tables and the median read the checked prints back.
+    """
+    checkpoint_dir(raw.sparkSession)
+    checked = checked_prints(first_receipts(raw)).checkpoint()
+    return with_treatment(kept_prints(checked)).select(*CLEAN_COLUMNS), dropped_prints(checked)
 
 
 def publish_trades(raw: DataFrame, out_dir: str) -> DataFrame:
@@ -302,41 +313,37 @@ def learner_cate(clean: DataFrame, learner: str) -> DataFrame:
 def condition_cut_points(clean: DataFrame, approx: bool = False) -> DataFrame:
     """(condition, c1, c2): the 1/3 and 2/3 quantiles of each condition column.
 
-    Exact by default (distributed ranking of the stacked columns, linear interpolation); with ``approx``,
-    a bounded-memory sketch per column (rank error at most 1/10000 of the rows).
+    Exact by default (linear interpolation); with ``approx``, a bounded-memory sketch per column (rank error at most
+    1/10000 of the rows).
     """
-    stacked = clean.select(
-        "trade_id",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("condition"), F.col(c).alias("value")) for c in CONDITIONS])).alias("s"),
-    ).select("trade_id", "s.condition", "s.value")
+    stacked = clean.select(_by_condition().alias("c")).select("c.*")
     if approx:
         q = stacked.groupBy("condition").agg(
-            F.percentile_approx("value", F.array(F.lit(1 / 3), F.lit(2 / 3)), 10000).alias("q")
+            F.percentile_approx("value", F.array(F.lit(1 / 3), F.lit(2 / 3)), 10000).alias("quantiles")
         )
-        return q.select("condition", F.col("q")[0].alias("c1"), F.col("q")[1].alias("c2"))
-    q = exact_quantiles(stacked, "condition", "value", "trade_id", [1 / 3, 2 / 3])
-    return q.select("condition", F.col("q0").alias("c1"), F.col("q1").alias("c2"))
+    else:
+        q = exact_quantiles(stacked, ["condition"], "value", [1 / 3, 2 / 3])
+    return q.select("condition", F.col("quantiles")[0].alias("c1"), F.col("quantiles")[1].alias("c2"))
+
+
+def _by_condition() -> Column:
+    """A row for each market condition of a trade, with its name and value."""
+    return F.explode(F.array(*[F.struct(F.lit(c).alias("condition"), F.col(c).alias("value")) for c in CONDITIONS]))
 
 
 def effect_by_condition(clean: DataFrame) -> DataFrame:
     """Mean per-trade effect of each learner in the low, medium and high tertile of each condition."""
     d = Design(clean)
-    exprs = {name: CATE[name](d) for name in LEARNERS}
+    effects = [CATE[name](d).cast("double").alias(name) for name in LEARNERS]
     cuts = condition_cut_points(clean)
-    per_trade = dr_frame(d).select(
-        *CONDITIONS,
-        F.explode(F.array(*[F.struct(F.lit(n).alias("learner"), e.cast("double").alias("cate")) for n, e in exprs.items()])).alias("l"),
-    ).select(*CONDITIONS, "l.learner", "l.cate")
-    stacked = per_trade.select(
-        "learner", "cate",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("condition"), F.col(c).alias("value")) for c in CONDITIONS])).alias("c"),
-    ).select("learner", "cate", "c.condition", "c.value")
-    binned = stacked.join(F.broadcast(cuts), "condition").select(
-        "learner", "condition", "cate",
-        F.when(F.col("value") <= F.col("c1"), "low").when(F.col("value") <= F.col("c2"), "medium").otherwise("high").alias("bin"),
+    stacked = dr_frame(d).select(*CONDITIONS, *effects).select(_by_condition().alias("c"), *LEARNERS).select("c.*", *LEARNERS)
+    low, medium = F.col("value") <= F.col("c1"), F.col("value") <= F.col("c2")
+    binned = stacked.join(F.broadcast(cuts), "condition").withColumn(
+        "bin", F.when(low, "low").when(medium, "medium").otherwise("high")
     )
-    return binned.groupBy("learner", "condition", "bin").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("cate").alias("mean_effect")
+    means = binned.groupBy("condition", "bin").agg(F.count(F.lit(1)).alias("n"), *[F.avg(n).alias(n) for n in LEARNERS])
+    return means.unpivot(["condition", "bin", "n"], LEARNERS, "learner", "mean_effect").select(
+        "learner", "condition", "bin", "n", "mean_effect"
     )
 
 
@@ -365,7 +372,7 @@ def _block_fits(df: DataFrame, block: str, extra: Mapping[str, Column] | None =
 def time_block_effects(clean: DataFrame, blocks: int = TIME_BLOCKS) -> DataFrame:
     """The adjusted effect within each of ``blocks`` consecutive time blocks (ordered by ts, trade_id)."""
     spark = clean.sparkSession
-    ranked = _time_ranked(clean).withColumn("block", _time_block(blocks)).persist()
+    ranked = _time_ranked(clean).withColumn("block", _time_block(blocks))
     fits = _block_fits(ranked, "block")
     stats = ranked.groupBy("block").agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
@@ -378,20 +385,14 @@ def time_block_effects(clean: DataFrame, blocks: int = TIME_BLOCKS) -> DataFrame
     return out
 
 
-def _lag1_corr(ranked: DataFrame, block: str) -> float | None:
-    nxt = ranked.select((F.col("i") - 1).alias("i"), F.col(block).alias("_b2"), F.col("price_change").alias("y_next"))
-    pairs = ranked.select("i", block, "price_change").join(nxt, "i").where(F.col(block) == F.col("_b2"))
-    return pairs.agg(F.corr("price_change", "y_next")).first()[0]
-
-
 def dependence_check(clean: DataFrame, blocks: int = TIME_BLOCKS, seed: int = SEED) -> DataFrame:
     """Spread of block effects over time-ordered blocks against randomly formed blocks, with the lag-1
     correlation of price moves within blocks (consecutive rows of a block in time order)."""
     spark = clean.sparkSession
-    time_ranked = _time_ranked(clean).withColumn("block", _time_block(blocks)).persist()
+    time_ranked = _time_ranked(clean).withColumn("block", _time_block(blocks))
     time_effects = [f.coefficient("treated") for f in _block_fits(time_ranked, "block").values()]
     rnd = clean.withColumn("rblock", keyed_fold("trade_id", blocks, seed, "block"))
-    rnd_ranked = global_row_number(rnd, [F.col("rblock"), F.col("ts"), F.col("trade_id")], "i").persist()
+    rnd_ranked = global_row_number(rnd, [F.col("rblock"), F.col("ts"), F.col("trade_id")], "i")
     rnd_effects = [f.coefficient("treated") for f in _block_fits(rnd_ranked, "rblock").values()]
 
     def spread(vals):
@@ -405,7 +406,7 @@ def dependence_check(clean: DataFrame, blocks: int = TIME_BLOCKS, seed: int = SE
         ("time", time_effects, time_ranked, "block"), ("random", rnd_effects, rnd_ranked, "rblock")
     ):
         mean, var = spread(effects)
-        rows.append((scheme, mean, var, _lag1_corr(ranked, col)))
+        rows.append((scheme, mean, var, neighbour_correlation(ranked, col, "price_change")))
     return spark.createDataFrame(rows, "scheme string, mean_effect double, var_effect double, lag1_corr double")
 
 
@@ -585,9 +586,8 @@ def price_impact_study(raw: DataFrame, out_dir: str, seed: int = SEED) -> DataFr
 
 
 def cleaned_trades(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned trade table, checkpointed to the shared folder: the estimators make several passes."""
-    clean, _ = trades_ingest(read_table(spark, root, "trades"))
-    return clean.checkpoint()
+    """The cleaned trade table; the estimators make several passes over its checked prints."""
+    return trades_ingest(read_table(spark, root, "trades"))[0]
 
 
 def trades_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -623,7 +623,8 @@ def effect_by_condition_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def condition_tertiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
-    return condition_cut_points(cleaned_trades(spark, root), approx=True)
+    checked = checked_prints(first_receipts(read_table(spark, root, "trades")))
+    return condition_cut_points(kept_prints(checked), approx=True)
 
 
 def time_block_effects_job(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ def missing_coordinates(roster: DataFrame) -> DataFrame:
 
 def nearest_office(roster: DataFrame, offices: DataFrame) -> DataFrame:
     """Every employee with the closest office site (ties to the smallest site_order) and its distance."""
-    return nearest_site(roster.select(*ROSTER_COLUMNS), offices, key="id")
+    return nearest_site(roster.select(*ROSTER_COLUMNS), offices)
 
 
 def distance_by_office(assigned: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def proximity_report(roster: DataFrame, out_dir: str) -> tuple[DataFrame, DataFr
     base = out_dir.rstrip("/")
     sites = roster_sites(roster)
     assigned_path = f"{base}/assignments"
-    assigned = nearest_site(roster.select(*ROSTER_COLUMNS), sites, key="id", site_order="first_id")
+    assigned = nearest_site(roster.select(*ROSTER_COLUMNS), sites, site_order="first_id")
     assigned.write.mode("overwrite").parquet(assigned_path)
     saved = spark.read.parquet(assigned_path)
     by_dim = distance_by_dimension(saved)

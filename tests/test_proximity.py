@@ -1,3 +1,5 @@
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,16 +19,24 @@ def test_proximity_jobs_match_sql(spark, request, root_name):
     assert_same_multiset(p.distance_by_dimension_job(spark, root), duck(q.DISTANCE_BY_DIMENSION_SQL, root))
 
 
-def test_bucketed_search_equals_broadcast(spark, sf001, monkeypatch):
-    roster = p.read_table(spark, sf001, "roster")
-    sites = p.roster_sites(roster)
-    wide = p.nearest_site(roster.select(*p.ROSTER_COLUMNS), sites, key="id", site_order="first_id")
-    bucketed = nearest.nearest_site(roster.select(*p.ROSTER_COLUMNS), sites, key="id", site_order="first_id",
-                                    broadcast_limit=0)
-    assert_same(bucketed, wide.toPandas(), ["id"])
+def test_nearest_of_many_sites_matches_all_pairs(spark, monkeypatch):
+    """Made-up sites, half of them crowded around one town, in several blocks; points lie all over the globe."""
+    monkeypatch.setattr(nearest, "BLOCK_SITES", 700)
+    rng = np.random.default_rng(3)
+    lat = np.concatenate([rng.uniform(-90, 90, 1000), 40 + rng.normal(0, 0.01, 1000)])
+    lon = np.concatenate([rng.uniform(-180, 180, 1000), -75 + rng.normal(0, 0.01, 1000)])
+    sites = pd.DataFrame({"site_order": np.arange(2000), "site_name": [f"s{i}" for i in range(2000)], "lat": lat, "lon": lon})
+    px = np.concatenate([rng.uniform(-90, 90, 500), 40 + rng.normal(0, 0.02, 500), lat[:50]])
+    py = np.concatenate([rng.uniform(-180, 180, 500), -75 + rng.normal(0, 0.02, 500), lon[:50]])
+    points = pd.DataFrame({"id": np.arange(len(px)), "lat": px, "lon": py})
+    got = nearest.nearest_site(spark.createDataFrame(points), spark.createDataFrame(sites)).toPandas().sort_values("id")
+    a, b = np.radians(px)[:, None], np.radians(lat)
+    h = np.sin((b - a) / 2) ** 2 + np.cos(a) * np.cos(b) * np.sin(np.radians(lon - py[:, None]) / 2) ** 2
+    assert got.closest_office.tolist() == [f"s{i}" for i in h.argmin(axis=1)]
+    assert got.distance_miles.to_numpy() == pytest.approx(2 * 3958.8 * np.arcsin(np.sqrt(h.min(axis=1))), abs=1e-4)
 
 
-def test_ties_missing_points_and_poles(spark):
+def test_ties_missing_points_and_poles(spark, monkeypatch):
     sites = spark.createDataFrame(
         [(1, "B", 10.0, 20.0), (2, "A", 10.0, 20.0), (3, "C", 89.9, 0.0), (4, "D", -10.0, 179.9)],
         "site_order bigint, site_name string, lat double, lon double",
@@ -35,8 +45,10 @@ def test_ties_missing_points_and_poles(spark):
         [(1, 10.0, 20.0), (2, None, 5.0), (3, 89.95, 120.0), (4, -10.0, -179.95), (5, float("nan"), 1.0)],
         "id bigint, lat double, lon double",
     )
-    for limit in (100, 0):
-        got = {r["id"]: r for r in nearest.nearest_site(pts, sites, broadcast_limit=limit).collect()}
+    assert {r["closest_office"] for r in nearest.nearest_site(pts, sites.limit(0)).collect()} == {None}
+    for block in (100, 1):
+        monkeypatch.setattr(nearest, "BLOCK_SITES", block)
+        got = {r["id"]: r for r in nearest.nearest_site(pts, sites).collect()}
         assert got[1]["closest_office"] == "B" and got[1]["distance_miles"] == 0.0
         assert got[2]["closest_office"] is None and got[2]["distance_miles"] is None
         assert got[5]["closest_office"] is None

@@ -1,6 +1,8 @@
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -55,5 +57,31 @@ def test_trades_stream_equals_batch(spark, sf001, tmp_out):
     got = ts.trades_stream_ingest(spark, feed, out, files_per_batch=1)
     want, quarantine = price_impact.trades_ingest(trades)
     assert_same(got, want.toPandas(), ["trade_id"])
-    q = spark.read.parquet(os.path.join(out, "quarantine"))
+    q = ts.streamed_quarantine(spark, out)
     assert q.count() == quarantine.count() == q.select("trade_id").distinct().count()
+
+
+def test_stopped_batch_is_neither_lost_nor_doubled(spark, sf0001, tmp_out, monkeypatch):
+    """The first batch stops after its prints are written, in a folder that also lost its end mark; then it is run again."""
+    trades = read_table(spark, sf0001, "trades")
+    feed, out = os.path.join(tmp_out, "feed"), os.path.join(tmp_out, "out")
+    _deliver(_split_files(trades, os.path.join(tmp_out, "staged"), 3, order="received_at"), feed)
+    write = ts.write_batch
+
+    def stop_half_way(batch, batch_id, base):
+        write(batch, batch_id, base)
+        os.remove(os.path.join(base, "prints", f"batch={batch_id}", "_SUCCESS"))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ts, "write_batch", stop_half_way)
+    with pytest.raises(StreamingQueryException):
+        ts.trades_stream_ingest(spark, feed, out, files_per_batch=1)
+    monkeypatch.setattr(ts, "write_batch", write)
+    got = ts.trades_stream_ingest(spark, feed, out, files_per_batch=1)
+    assert_same(got, price_impact.trades_ingest(trades)[0].toPandas(), ["trade_id"])
+
+
+def test_trades_stream_without_prints(spark, tmp_out):
+    os.makedirs(os.path.join(tmp_out, "feed"))
+    got = ts.trades_stream_ingest(spark, os.path.join(tmp_out, "feed"), os.path.join(tmp_out, "out"))
+    assert got.columns == price_impact.CLEAN_COLUMNS and got.count() == 0
