@@ -21,8 +21,10 @@ def test_ids_and_texts_match_the_library(model):
     rng, coder = random.Random(3), PieceCoder(model)
     texts = ["".join(rng.choices(BITS, k=rng.randrange(50))) for _ in range(3000)]
     texts += ["", " ", " " * 3000, "a" * 5000, "日本" * 2000, "the▁ end"]
-    assert [coder.encode(t) for t in texts] == model.encode(texts)
-    assert [coder.decode(coder.encode(t)) for t in texts] == [t.replace("▁", " ") for t in texts]
+    ids = coder.encode(texts)
+    assert [i.tolist() for i in ids] == model.encode(texts)
+    assert all((coder.encode([t])[0] == i).all() for t, i in zip(texts[:200], ids, strict=False))
+    assert [coder.decode(i.tolist()) for i in ids] == [t.replace("▁", " ") for t in texts]
 
 
 def test_encode_pieces_keeps_rows_and_columns(spark, model):
