@@ -28,7 +28,7 @@ from fieldbook.session import checkpoint_dir
 
 SEED = 20160
 SAMPLES = 128
-BANDS, BAND_STEPS = 24, 5
+BANDS, BAND_STEPS = 28, 6
 # Fingerprints of a large band in each block.
 BLOCK_ROWS = 2_000
 PERIOD = 4096
@@ -121,8 +121,9 @@ def fingerprint_likeness(a: str, b: str) -> Column:
 def _shared_bands(prints: DataFrame) -> DataFrame:
     """tile, second and fingerprint: the fingerprints to compare in each tile, at their lesser or second scale.
 
-    A tile is a band of sampled steps that several fingerprints share. Those of a large band are dealt into
-    blocks, with a tile for every two blocks, so that any two fingerprints still meet.
+    A tile is a band of sampled steps that several fingerprints share, one of them at its lesser scale: two at their
+    second scale also meet at their lesser one. Those of a large band are dealt into blocks, with a tile for every two
+    blocks, so that any two fingerprints still meet.
     """
     steps = np.random.default_rng(SEED + 1).integers(0, SAMPLES // 2, (BANDS, BAND_STEPS))
 
@@ -143,7 +144,8 @@ def _shared_bands(prints: DataFrame) -> DataFrame:
     prints = prints.withColumn("id", F.xxhash64("fingerprint"))
     banded = prints.mapInArrow(bands, "band long, id long, second long")
     blocks = F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")
-    shared = banded.groupBy("band").agg(F.count("*").alias("n"), blocks).where("n > 1").drop("n")
+    counts = F.count("*").alias("n"), F.min("second").alias("least")
+    shared = banded.groupBy("band").agg(*counts, blocks).where("n > 1 and least = 0").select("band", "blocks")
     own, other = F.pmod("id", "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     met = banded.join(shared, "band").select("band", "id", "second", own.alias("own"), other.alias("other"))
     tile = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
@@ -158,8 +160,15 @@ def fingerprint_groups(prints: DataFrame, least: float = 0.7) -> DataFrame:
         for table in whole_groups(batches, "tile"):
             names = table["fingerprint"]
             both = np.frombuffer("".join(names.to_pylist()).encode(), np.uint8).reshape(len(table), -1)[:, 2:]
-            x = np.where(table["second"].to_numpy()[:, None] == 0, both[:, :SAMPLES], both[:, SAMPLES:])
-            root = forest_within(table["tile"].to_numpy(), lambda a, b, x=x: _agreement(x[a], x[b]) >= least)
+            second = table["second"].to_numpy() > 0
+            x = np.where(second[:, None], both[:, SAMPLES:], both[:, :SAMPLES])
+
+            def near(a: np.ndarray, b: np.ndarray, x: np.ndarray = x, second: np.ndarray = second) -> np.ndarray:
+                found = ~(second[a] & second[b])
+                found[found] = _agreement(x[a[found]], x[b[found]]) >= least
+                return found
+
+            root = forest_within(table["tile"].to_numpy(), near)
             linked = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays(
                 [names.take(pa.array(i)).combine_chunks() for i in (linked, root[linked])], ["u", "v"]
