@@ -21,7 +21,7 @@ WORD_BUCKETS = 1024
 FACTORS = 4
 # At most about this many labelled documents are fitted on, chosen by a hash of their id.
 TRAINING_ROWS = 10_000
-ROUNDS = 200
+ROUNDS = 300
 PENALTY = 1e-5
 SYMBOLS = b"#$%&*+<=>@\\^_`{|}~!"
 MARKS = b".,;:?"
