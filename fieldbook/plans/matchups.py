@@ -381,6 +381,42 @@ def matchup_training_frame(same_week: DataFrame, injury_games: DataFrame) -> Dat
     return framed.where(~F.exists("features", lambda x: x.isNull()))
 
 
+def play_feed_audit(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """What is wrong with the play feed, per game of the feed or the schedule.
+
+    Counts the feed's rows, distinct plays, exact resends, corrections (further versions of a play), and rows filed under
+    another season, week or team than the schedule's. Counts shrink from rows to versions to plays to games, so one long
+    game never meets in one task as rows.
+    """
+    schedule = games.select(
+        "game_id", F.struct("season", "week", "home_team", "away_team").alias("g"),
+        (F.col("home_score").isNotNull() & F.col("away_score").isNotNull()).alias("finished"),
+    )
+    versions = plays.groupBy(*plays.columns).agg(F.count(F.lit(1)).alias("rows")).join(schedule, "game_id", "left")
+    teams = [F.col(t).isNotNull() & ~F.col(t).isin(F.col("g.home_team"), F.col("g.away_team")) for t in ("posteam", "defteam")]
+    wrong = (F.col("season") != F.col("g.season")) | (F.col("week") != F.col("g.week")) | teams[0] | teams[1]
+    by_play = versions.groupBy("game_id", "play_id").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("versions"), F.max("ingested_at").alias("last"),
+        F.sum(F.when(wrong, F.col("rows")).otherwise(0)).alias("misfiled"),
+    )
+    by_game = by_play.groupBy("game_id").agg(
+        F.sum("rows").alias("feed_rows"), F.count(F.lit(1)).alias("plays"), F.sum("versions").alias("versions"),
+        F.sum("misfiled").alias("misfiled"), F.max("last").alias("last_received"),
+    )
+    none, known = F.lit(0).cast("bigint"), F.col("finished").isNotNull()
+    return by_game.join(schedule, "game_id", "full").select(
+        "game_id",
+        known.alias("in_schedule"),
+        F.coalesce("finished", F.lit(False)).alias("finished"),
+        F.coalesce("feed_rows", none).alias("feed_rows"),
+        F.coalesce("plays", none).alias("plays"),
+        F.coalesce(F.col("feed_rows") - F.col("versions"), none).alias("resends"),
+        F.coalesce(F.col("versions") - F.col("plays"), none).alias("corrections"),
+        F.when(known, F.coalesce("misfiled", none)).alias("misfiled"),
+        "last_received",
+    )
+
+
 # --------------------------------------------------------------------------------------------------
 # Jobs over a data folder
 # --------------------------------------------------------------------------------------------------
@@ -409,6 +445,10 @@ def plays_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_current_plays(current_plays(read_table(spark, root, "plays")), job_table(spark, "current_plays", root))
 
 
+def play_feed_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return play_feed_audit(read_table(spark, root, "plays"), read_table(spark, root, "games"))
+
+
 def season_plays_scan_job(spark: SparkSession, root: str) -> DataFrame:
     return season_plays(spark, table_path(root, "plays"), (2024, 2025))
 

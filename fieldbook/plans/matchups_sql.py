@@ -159,3 +159,19 @@ j AS (SELECT s.game_id, s.season, s.week, s.result,
       FROM s JOIN i ON s.game_id = i.game_id)
 SELECT * FROM j WHERE list_count(list_filter(features, lambda x: x IS NOT NULL AND NOT isnan(x))) = 28
 """
+
+PLAY_FEED_AUDIT_SQL = """
+WITH f AS (
+  SELECT p.game_id, count(*) AS feed_rows, count(DISTINCT play_id) AS plays, max(ingested_at) AS last_received,
+         count(*) FILTER (p.season <> g.season OR p.week <> g.week OR posteam NOT IN (home_team, away_team)
+                          OR defteam NOT IN (home_team, away_team)) AS misfiled
+  FROM plays p LEFT JOIN games g ON p.game_id = g.game_id GROUP BY p.game_id
+),
+v AS (SELECT game_id, count(*) AS versions FROM (SELECT DISTINCT * FROM plays) GROUP BY game_id)
+SELECT coalesce(f.game_id, g.game_id) AS game_id, g.game_id IS NOT NULL AS in_schedule,
+       g.game_id IS NOT NULL AND home_score IS NOT NULL AND away_score IS NOT NULL AS finished,
+       coalesce(feed_rows, 0) AS feed_rows, coalesce(plays, 0) AS plays, coalesce(feed_rows - versions, 0) AS resends,
+       coalesce(versions - plays, 0) AS corrections,
+       CASE WHEN g.game_id IS NOT NULL THEN coalesce(misfiled, 0) END AS misfiled, last_received
+FROM f JOIN v USING (game_id) FULL JOIN games g ON f.game_id = g.game_id
+"""

@@ -43,6 +43,8 @@ PROPENSITY_CLIP = (0.01, 0.99)
 SEED = 42
 DR_FOLDS = 5
 TIME_BLOCKS = 10
+# Delay beyond which a print counts as late.
+LATE_SECONDS = 3600
 
 
 # --------------------------------------------------------------------------------------------------
@@ -91,12 +93,10 @@ def checked_prints(unique: DataFrame) -> DataFrame:
 def with_treatment(kept: DataFrame) -> DataFrame:
     """``treated`` = 1 for a trade larger than the exact median trade size of ``kept``.
 
-    The median is found in two passes over the sizes (no task holds them all) and broadcast back as one row.
+    The median is found in two passes over the sizes; no task holds them all.
     """
-    med = exact_quantiles(kept, [], "trade_size", [0.5]).select(F.col("quantiles")[0].alias("_threshold"))
-    return kept.join(F.broadcast(med), how="left").select(
-        *[c for c in kept.columns], (F.col("trade_size") > F.col("_threshold")).cast("int").alias("treated")
-    )
+    median = (exact_quantiles(kept, [], "trade_size", [0.5]).first()["quantiles"] or [None])[0]
+    return kept.withColumn("treated", (F.col("trade_size") > F.lit(median).cast("double")).cast("int"))
 
 
 def kept_prints(checked: DataFrame) -> DataFrame:
@@ -133,6 +133,26 @@ def publish_trades(raw: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/trades_clean")
 
 
+def late_print_report(raw: DataFrame, threshold: float = LATE_SECONDS) -> DataFrame:
+    """How late the feed runs: per venue and UTC day of trading, the prints received more than ``threshold`` seconds
+    after their trade time, with the median and greatest delay of these.
+
+    Each trade counts once; prints without a readable time are left out, prints without measures are not.
+    """
+    unique = first_receipts(raw).select("venue", parse_trade_time(F.col("ts")).alias("ts"), "received_at").where("ts is not null")
+    traded = F.unix_micros("ts")
+    delay = (F.unix_micros("received_at") - traded) / 1e6
+    rows = unique.select(
+        "venue", F.date_from_unix_date(F.floor(traded / 86_400_000_000).cast("int")).alias("trade_date"),
+        F.when(delay > threshold, delay).alias("late"),
+    )
+    counts = [F.count(F.lit(1)).alias("prints"), F.count("late").alias("late_prints"), F.max("late").alias("max_delay_s")]
+    return exact_quantiles(rows, ["venue", "trade_date"], "late", [0.5], counts).select(
+        "venue", "trade_date", "prints", "late_prints", (F.col("late_prints") / F.col("prints")).alias("late_share"),
+        F.col("quantiles")[0].alias("median_delay_s"), "max_delay_s",
+    )
+
+
 # --------------------------------------------------------------------------------------------------
 # Estimators
 # --------------------------------------------------------------------------------------------------
@@ -594,6 +614,10 @@ def trades_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_trades(read_table(spark, root, "trades"), scratch_path(spark, "trades_ingest"))
 
 
+def late_print_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return late_print_report(read_table(spark, root, "trades"))
+
+
 def adjusted_effect_job(spark: SparkSession, root: str) -> DataFrame:
     return adjusted_effect(cleaned_trades(spark, root))
 

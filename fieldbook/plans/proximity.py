@@ -7,10 +7,11 @@ entries of the roster itself. The distance summaries are one-pass aggregations o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions.numbers import nan_to_null
+from fieldbook.functions.geo import haversine_miles
+from fieldbook.functions.numbers import nan_to_null, strip_space
 from fieldbook.operators.nearest import nearest_site
 from fieldbook.session import scratch_path
 from fieldbook.sources.files import report_bundle
@@ -62,6 +63,28 @@ def distance_by_dimension(assigned: DataFrame, dims: tuple[str, ...] = DISTANCE_
     return kept.groupBy("dimension", "value", "closest_office").agg(F.avg("distance_miles").alias("mean_distance"))
 
 
+def listed_office_audit(roster: DataFrame, offices: DataFrame) -> DataFrame:
+    """Whether the office listed for an employee is the closest one, and how far both are.
+
+    A listed name stands for all sites of that name, whatever its case and the blanks around it; the nearest of them
+    counts. ``is_closest`` allows a thousandth of a mile, so that another site at the same point does no harm.
+    """
+
+    def plain(name: str) -> Column:
+        return F.lower(strip_space(name))
+
+    named = offices.where(nan_to_null("lat").isNotNull() & nan_to_null("lon").isNotNull()).groupBy(
+        plain("site_name").alias("plain")
+    ).agg(F.collect_set(F.struct("lat", "lon")).alias("places"))
+    assigned = nearest_office(roster, offices).where("market_office is not null and distance_miles is not null")
+    miles = F.array_min(F.transform("places", lambda s: haversine_miles(F.col("lat"), F.col("lon"), s["lat"], s["lon"])))
+    joined = assigned.withColumn("plain", plain("market_office")).join(named, "plain", "left").withColumn("listed_miles", miles)
+    return joined.select(
+        "id", "market_office", "listed_miles", "closest_office", F.col("distance_miles").alias("closest_miles"),
+        (F.col("listed_miles") <= F.col("distance_miles") + 0.001).alias("is_closest"),
+    )
+
+
 def proximity_report(roster: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Assign employees to the roster's own office entries and save the report set.
 
@@ -123,3 +146,7 @@ def distance_by_dimension_job(spark: SparkSession, root: str) -> DataFrame:
 def proximity_report_job(spark: SparkSession, root: str) -> DataFrame:
     assigned, _ = proximity_report(read_table(spark, root, "roster"), scratch_path(spark, "proximity_report"))
     return assigned
+
+
+def listed_office_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return listed_office_audit(read_table(spark, root, "roster"), read_table(spark, root, "offices"))

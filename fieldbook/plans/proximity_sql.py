@@ -63,3 +63,16 @@ FROM nearest WHERE cost_center IS NOT NULL AND closest_office IS NOT NULL GROUP
 """
 
 PROXIMITY_REPORT_SQL = "WITH" + _nearest(ROSTER_SITES_SQL, "first_id") + "SELECT * FROM nearest"
+
+LISTED_OFFICE_AUDIT_SQL = _OFFICE_NEAREST + """,
+same AS (
+  SELECT p.id, min(""" + _HAVERSINE + """) AS listed_miles
+  FROM pairs p
+  WHERE lower(regexp_replace(p.site_name, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))
+      = lower(regexp_replace(p.market_office, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))
+  GROUP BY p.id
+)
+SELECT n.id, market_office, listed_miles, closest_office, distance_miles AS closest_miles,
+       listed_miles <= distance_miles + 0.001 AS is_closest
+FROM nearest n LEFT JOIN same USING (id) WHERE market_office IS NOT NULL AND distance_miles IS NOT NULL
+"""

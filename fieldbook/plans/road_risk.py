@@ -278,6 +278,12 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "roads_train"), read_table(spark, root, "roads_test")
 
 
+def risk_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 73 named features of every road, training and test roads derived apart, as one table."""
+    train, test = (risk_features(table) for table in _tables(spark, root))
+    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+
+
 def fold_assignment_job(spark: SparkSession, root: str) -> DataFrame:
     return assign_folds(read_table(spark, root, "roads_train"))
 

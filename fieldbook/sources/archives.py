@@ -1,10 +1,9 @@
 """Sources for files Spark has no reader for: CSV members inside zip archives and sheets of spreadsheet
 workbooks (.xlsx).
 
-Files are listed and loaded with the ``binaryFile`` source, so each archive or workbook is one row and
-the files are spread over the tasks; each task opens its files with ``zipfile`` and parses them into
-rows (Arrow batches through ``mapInPandas``). A single file cannot be split: it must fit in one task's
-memory. Workbooks are read as stored values only (no formulas are evaluated, no styles).
+Files are listed and loaded with the ``binaryFile`` source, so each archive or workbook is one row and the files are
+spread over the tasks. A task holds one packed file at a time; its rows are unpacked and handed on a few thousand at
+once, however long the member is. Workbooks are read as stored values only (no formulas are evaluated, no styles).
 """
 
 from __future__ import annotations
@@ -15,13 +14,16 @@ import posixpath
 import re
 import zipfile
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Rows handed on at a time.
+ROWS_AT_ONCE = 5_000
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -33,13 +35,38 @@ def _binary_files(spark: SparkSession, path_glob: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path_glob).select("path", "content")
 
 
-def _text_schema(schema: StructType) -> StructType:
-    return StructType([StructField("source_file", StringType())] + [StructField(f.name, StringType()) for f in schema.fields])
+def _scan(
+    spark: SparkSession, path_glob: str, schema: StructType | str, broken: str | None,
+    read: Callable[[zipfile.ZipFile, list[str]], Iterator[list[str | None]]],
+) -> DataFrame:
+    """The rows that ``read`` finds in each file, as texts in the order of the schema's names, and then typed.
 
+    A text that does not fit its column ends the job; if ``broken`` names a further column, the row stays with null for
+    it, and the column lists such values as ``name=text``.
+    """
+    st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = [f.name for f in st.fields]
+    texts = StructType([StructField(n, StringType()) for n in ("source_file", *names)])
 
-def _typed(df: DataFrame, schema: StructType) -> DataFrame:
-    """Cast the text columns to the declared types; a value that does not convert becomes NULL."""
-    return df.select("source_file", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    rows = read(archive, names)
+                    while some := list(islice(rows, ROWS_AT_ONCE)):
+                        yield pd.DataFrame([[path, *r] for r in some], columns=texts.names, dtype=object)
+
+    typed, unfit = [], []
+    for f in st.fields:
+        value = F.col(f.name).try_cast(f.dataType)
+        wrong = F.col(f.name).isNotNull() & value.isNull()
+        shown = F.concat(F.lit(f"{f.name}="), F.col(f.name))
+        if broken is None:
+            value = F.when(wrong, F.raise_error(F.concat(F.lit("value does not fit its column: "), shown))).otherwise(value)
+        typed.append(value.alias(f.name))
+        unfit.append(F.when(wrong, shown))
+    report = [] if broken is None else [F.array_compact(F.array(*unfit)).alias(broken)]
+    return _binary_files(spark, path_glob).mapInPandas(parse, texts).select("source_file", *typed, *report)
 
 
 # --------------------------------------------------------------------------------------------------
@@ -47,27 +74,22 @@ def _typed(df: DataFrame, schema: StructType) -> DataFrame:
 # --------------------------------------------------------------------------------------------------
 
 
-def zip_csv_scan(spark: SparkSession, path_glob: str, member: str, schema: StructType | str) -> DataFrame:
-    """Rows of the CSV member named ``member`` (a header row first) in every archive matching
-    ``path_glob``, typed by ``schema`` and tagged with the archive's path. Archives without the member
-    contribute no rows; columns are matched by header name."""
-    st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = [f.name for f in st.fields]
-    text = _text_schema(st)
+def zip_csv_scan(
+    spark: SparkSession, path_glob: str, member: str, schema: StructType | str, broken: str | None = None
+) -> DataFrame:
+    """Rows of the CSV member named ``member`` (a header row first) in every archive matching ``path_glob``.
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    if member not in zf.namelist():
-                        continue
-                    with zf.open(member) as fh:
-                        reader = csv.DictReader(io.TextIOWrapper(fh, encoding="utf-8", newline=""))
-                        rows = [[path] + [(r.get(n) if r.get(n) != "" else None) for n in names] for r in reader]
-                if rows:
-                    yield pd.DataFrame(rows, columns=["source_file", *names])
+    They are typed by ``schema`` and tagged with the archive's path; columns are matched by header name, and an empty
+    field is null. Archives without the member contribute no rows. See ``_scan`` for values that do not fit.
+    """
 
-    return _typed(_binary_files(spark, path_glob).mapInPandas(parse, text), st)
+    def read(archive: zipfile.ZipFile, names: list[str]) -> Iterator[list[str | None]]:
+        if member in archive.namelist():
+            with archive.open(member) as file:
+                for row in csv.DictReader(io.TextIOWrapper(file, encoding="utf-8", newline="")):
+                    yield [row.get(n) or None for n in names]
+
+    return _scan(spark, path_glob, schema, broken, read)
 
 
 # --------------------------------------------------------------------------------------------------
@@ -117,18 +139,17 @@ def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
     return v.text
 
 
-def _sheet_rows(zf: zipfile.ZipFile, member: str) -> list[list[str | None]]:
-    shared = _shared_strings(zf)
-    root = ET.fromstring(zf.read(member))
-    rows = []
-    for row in root.findall("m:sheetData/m:row", _NS):
-        values: dict[int, str | None] = {}
-        for i, cell in enumerate(row.findall("m:c", _NS)):
-            ref = cell.get("r")
-            values[_column_index(ref) if ref else i] = _cell_text(cell, shared)
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
+def _sheet_rows(zf: zipfile.ZipFile, member: str) -> Iterator[dict[int, str | None]]:
+    """The cells of each row by column number; a row is forgotten once it is read."""
+    shared, data = _shared_strings(zf), None
+    with zf.open(member) as file:
+        for event, element in ET.iterparse(file, events=("start", "end")):
+            if event == "start" and element.tag == f"{{{_NS['m']}}}sheetData":
+                data = element
+            elif event == "end" and element.tag == f"{{{_NS['m']}}}row":
+                cells = enumerate(element.findall("m:c", _NS))
+                yield {_column_index(c.get("r")) if c.get("r") else i: _cell_text(c, shared) for i, c in cells}
+                data.clear()
 
 
 def workbook_sheets(spark: SparkSession, path_glob: str) -> DataFrame:
@@ -146,31 +167,21 @@ def workbook_sheets(spark: SparkSession, path_glob: str) -> DataFrame:
     return _binary_files(spark, path_glob).mapInPandas(listing, out_schema)
 
 
-def workbook_scan(spark: SparkSession, path_glob: str, sheet: str | None, schema: StructType | str) -> DataFrame:
-    """Rows of the sheet named ``sheet`` (first row = header) from every workbook matching
-    ``path_glob``, typed by ``schema``; with no sheet named, the listing of sheets instead."""
+def workbook_scan(
+    spark: SparkSession, path_glob: str, sheet: str | None, schema: StructType | str, broken: str | None = None
+) -> DataFrame:
+    """Rows of the sheet named ``sheet`` (first row = header) from every workbook matching ``path_glob``.
+
+    They are typed by ``schema``, see ``_scan``; with no sheet named, the listing of sheets instead.
+    """
     if sheet is None:
         return workbook_sheets(spark, path_glob)
-    st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = [f.name for f in st.fields]
-    text = _text_schema(st)
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    members = dict(_sheets(zf))
-                    if sheet not in members:
-                        continue
-                    grid = _sheet_rows(zf, members[sheet])
-                if not grid:
-                    continue
-                header = {h: i for i, h in enumerate(grid[0]) if h is not None}
-                rows = [
-                    [path] + [(r[header[n]] if n in header and header[n] < len(r) else None) for n in names]
-                    for r in grid[1:]
-                ]
-                if rows:
-                    yield pd.DataFrame(rows, columns=["source_file", *names])
-
-    return _typed(_binary_files(spark, path_glob).mapInPandas(parse, text), st)
+    def read(archive: zipfile.ZipFile, names: list[str]) -> Iterator[list[str | None]]:
+        member = dict(_sheets(archive)).get(sheet)
+        rows = _sheet_rows(archive, member) if member else iter(())
+        header = {name: i for i, name in next(rows, {}).items()}
+        for row in rows:
+            yield [row.get(header.get(n)) for n in names]
+
+    return _scan(spark, path_glob, schema, broken, read)
