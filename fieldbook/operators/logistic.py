@@ -45,10 +45,12 @@ def fit_logistic(
     model: str | None = None,
     max_iter: int = MAX_ITERATIONS,
     tol: float = TOLERANCE,
+    start: np.ndarray | None = None,
 ) -> dict[Hashable, np.ndarray]:
     """Coefficients (intercept first, then ``features`` in order) of P(y = 1 | x) per value of ``model``.
 
-    Rows with a missing value are left out. Without ``model`` the result has the single key ``None``.
+    Rows with a missing value are left out. Without ``model`` the result has the single key ``None``. ``start`` holds
+    coefficients to begin with: near ones, such as those of all rows for models of most rows, save half of the steps.
     """
     # Features, outcome and model key become plain columns first, so every iteration's expressions
     # refer to columns rather than repeating the inputs' expressions.
@@ -65,7 +67,7 @@ def fit_logistic(
     mcol = F.col(model) if model else None
     keys = [r[0] for r in data.select(model).distinct().collect()] if model else [None]
     p = len(cols) + 1
-    coef = {k: np.zeros(p) for k in keys}
+    coef = {k: np.zeros(p) if start is None else start.copy() for k in keys}
     xs = [F.lit(1.0)] + cols
     group = [model] if model else []
     for _ in range(max_iter):

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -180,6 +181,11 @@ class Design:
         self.x = _x(COVARIATES, extra)
         self.confounders = _x(CONFOUNDERS, extra)
 
+    @cached_property
+    def propensity_fit(self) -> np.ndarray:
+        """Coefficients of an unpenalised logistic model of the treatment, fitted once for all its uses."""
+        return fit_logistic(self.df, self.t, self.x)[None]
+
 
 def adjusted_fit(d: Design) -> LinearFit:
     """price_change on an intercept, treated and the confounders; the coefficient of treated is the effect."""
@@ -215,12 +221,11 @@ def t_learner_cate(d: Design) -> Column:
 
 def propensity(d: Design) -> Column:
     """e(X) = P(T = 1 | X) from an unpenalised logistic model, clipped to [0.01, 0.99]."""
-    beta = fit_logistic(d.df, d.t, d.x)[None]
-    return _clip(predict_logistic(beta, d.x))
+    return _clip(predict_logistic(d.propensity_fit, d.x))
 
 
 def propensity_raw(d: Design) -> Column:
-    return predict_logistic(fit_logistic(d.df, d.t, d.x)[None], d.x)
+    return predict_logistic(d.propensity_fit, d.x)
 
 
 def x_learner_cate(d: Design) -> Column:
@@ -261,7 +266,7 @@ def dr_learner_cate(d: Design, k: int = DR_FOLDS, seed: int = SEED) -> Column:
                 return F.lit(None).cast("double")
             mu[(f, arm)] = fit
     trainers = df.withColumn("_model", F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda m: m != F.col("_fold"))))
-    betas = fit_logistic(trainers, d.t, d.x, model="_model")
+    betas = fit_logistic(trainers, d.t, d.x, model="_model", start=d.propensity_fit)
 
     def by_fold(make) -> Column:
         expr = None

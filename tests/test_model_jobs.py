@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fieldbook.functions.hashing import keyed_fold
 from fieldbook.operators.trees import TreePreset
 from fieldbook.plans import admissions, matchup_models, matchups, road_models, road_risk
 from fieldbook.sources.tables import read_table
@@ -35,6 +36,22 @@ def test_risk_ensemble_blends_its_written_predictions(spark, roads, tmp_path):
     assert weights.rmse.iloc[0] < 0.9 * train.agg(F.stddev_pop("accident_risk")).first()[0]
 
 
+def test_holdout_labels_change_no_prediction(spark, roads, tmp_path):
+    train = roads[0]
+    held = keyed_fold("id", 5, road_risk.FOLD_SEED) == 0
+    got = road_models.ensemble_holdout(train, f"{tmp_path}/a", PRESETS, 3).toPandas().set_index("model")
+    assert set(got.index) == {"0", "1", "2", "blend"} and set(got.n_holdout) == {train.where(held).count()}
+    assert got.oof_rmse["blend"] <= got.oof_rmse.drop("blend").min() + 1e-12
+    other = train.withColumn("accident_risk", F.when(held, 1 - F.col("accident_risk")).otherwise(F.col("accident_risk")))
+    again = road_models.ensemble_holdout(other, f"{tmp_path}/b", PRESETS, 3).toPandas().set_index("model").loc[got.index]
+    assert again.oof_rmse.tolist() == pytest.approx(got.oof_rmse.tolist())
+    assert (again.holdout_rmse != got.holdout_rmse).all()
+    before, after = (
+        spark.read.parquet(f"{tmp_path}/{f}/holdout_predictions").toPandas().sort_values(["model", "id"]) for f in "ab"
+    )
+    assert before.prediction.tolist() == pytest.approx(after.prediction.tolist())
+
+
 def test_parameter_search_marks_the_lowest_error(data):
     got = road_models.parameter_search(data, trials=4, k=3, rounds=6).toPandas()
     assert got.trial.tolist() == [0, 1, 2, 3] and got.best.sum() == 1
