@@ -143,9 +143,11 @@ def _shared_bands(prints: DataFrame) -> DataFrame:
 
     prints = prints.withColumn("id", F.xxhash64("fingerprint"))
     banded = prints.mapInArrow(bands, "band long, id long, second long")
-    blocks = F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")
-    counts = F.count("*").alias("n"), F.min("second").alias("least")
-    shared = banded.groupBy("band").agg(*counts, blocks).where("n > 1 and least = 0").select("band", "blocks")
+    # Similar texts share many bands. Bands with the same members, told by their number and two hashes, count once.
+    members = [F.bit_xor(F.xxhash64(F.lit(side), "id", "second")).alias(side) for side in ("a", "b")]
+    met = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("second").alias("least"), *members)
+    single = met.where("n > 1 and least = 0").groupBy("n", "a", "b").agg(F.min("band").alias("band"))
+    shared = single.select("band", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))
     own, other = F.pmod("id", "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     met = banded.join(shared, "band").select("band", "id", "second", own.alias("own"), other.alias("other"))
     tile = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
