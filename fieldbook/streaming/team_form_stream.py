@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fieldbook.functions.numbers import nan_to_null
 from fieldbook.plans.matchups import _ROLE, team_form_from_metrics
 from fieldbook.session import scratch_path
-from fieldbook.sources.tables import schema_of
+from fieldbook.sources.tables import schema_of, stream_path
 
 # Metric name -> (value summed, condition under which a play counts toward it).
 _SUMS = {
@@ -102,6 +102,6 @@ def team_form_stream(spark: SparkSession, source_dir: str, out_dir: str, file_gl
 
 
 def team_form_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """The panel streamed from the play file of a data folder, kept under the checkpoint folder."""
+    """The panel streamed from the plays of a data folder, kept under the checkpoint folder."""
     out = scratch_path(spark, "team_form_stream", hashlib.md5(root.encode()).hexdigest()[:12])
-    return team_form_stream(spark, root, out, file_glob="plays.parquet")
+    return team_form_stream(spark, stream_path(root, "plays"), out)

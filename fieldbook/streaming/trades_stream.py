@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldbook.plans.price_impact import CLEAN_COLUMNS, MEASURES, checked_prints, dropped_prints, kept_prints, with_treatment
 from fieldbook.session import scratch_path
 from fieldbook.sources.files import optional_source
-from fieldbook.sources.tables import schema_of
+from fieldbook.sources.tables import schema_of, stream_path
 
 _MEASURES = ", ".join(f"{m} double" for m in MEASURES)
 PRINTS = f"trade_id bigint, symbol string, venue string, ts timestamp, {_MEASURES}"
@@ -70,6 +70,6 @@ def trades_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, fil
 
 
 def trades_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned table streamed from the trade file of a data folder, kept under the checkpoint folder."""
+    """The cleaned table streamed from the trades of a data folder, kept under the checkpoint folder."""
     out = scratch_path(spark, "trades_stream_ingest", hashlib.md5(root.encode()).hexdigest()[:12])
-    return trades_stream_ingest(spark, root, out, file_glob="trades.parquet")
+    return trades_stream_ingest(spark, stream_path(root, "trades"), out)

@@ -85,3 +85,17 @@ def test_trades_stream_without_prints(spark, tmp_out):
     os.makedirs(os.path.join(tmp_out, "feed"))
     got = ts.trades_stream_ingest(spark, os.path.join(tmp_out, "feed"), os.path.join(tmp_out, "out"))
     assert got.columns == price_impact.CLEAN_COLUMNS and got.count() == 0
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_tables_of_one_file_and_folders_of_files(spark, sf0001, tmp_out, files):
+    for name in ("plays", "trades"):
+        table, staged = os.path.join(tmp_out, f"{name}.parquet"), os.path.join(tmp_out, "staged", name)
+        read_table(spark, sf0001, name).repartition(files).write.parquet(table if files > 1 else staged)
+        if files == 1:
+            shutil.copy(next(os.path.join(staged, f) for f in os.listdir(staged) if f.endswith(".parquet")), table)
+    panel = tfs.team_form_stream_job(spark, tmp_out).select(*matchups.PANEL_COLUMNS)
+    assert_same(panel, matchups.team_form(read_table(spark, sf0001, "plays")).toPandas(), ["team", "season", "week"], rel=1e-9)
+    trades = price_impact.trades_ingest(read_table(spark, sf0001, "trades"))[0].toPandas()
+    assert len(trades)
+    assert_same(ts.trades_stream_ingest_job(spark, tmp_out), trades, ["trade_id"])
