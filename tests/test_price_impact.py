@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fieldbook.operators.least_squares import linear_sums
+from fieldbook.operators.logistic import fit_logistic
 from fieldbook.plans import price_impact as pi
 from fieldbook.plans import price_impact_sql as q
 from tests.compare import assert_same, duck
@@ -155,3 +157,24 @@ def test_overlong_epoch_values_do_not_parse(spark):
     times = spark.createDataFrame([("1735689600000",), ("9" * 19,), ("9" * 30,), ("N/A",)], "ts string")
     found = [r.t for r in times.select(pi.parse_trade_time(F.col("ts")).alias("t")).collect()]
     assert found[0] is not None and found[1:] == [None, None, None]
+
+
+def test_cross_fitted_models_equal_models_of_the_other_folds(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=300)
+    y = (rng.random(300) < 1 / (1 + np.exp(-x))).astype(int)
+    rows = [(i % 3, int(b), None if i == 7 else float(a)) for i, (a, b) in enumerate(zip(x, y, strict=True))]
+    df = spark.createDataFrame(rows, "fold int, y int, x double").repartition(5)
+    together = fit_logistic(df, F.col("y"), {"x": F.col("x")}, F.col("fold"), 3)
+    for fold, coef in enumerate(together):
+        alone = fit_logistic(df.where(F.col("fold") != fold), F.col("y"), {"x": F.col("x")})[0]
+        assert coef == pytest.approx(alone, rel=1e-9)
+
+
+def test_sums_leave_out_missing_values_and_keep_a_null_group(spark):
+    rows = [(None, "a", 1.0, 2.0), (None, "a", 3.0, 4.0), (1, "a", 5.0, 6.0), (1, "b", None, 1.0), (2, "b", 1.0, math.nan)]
+    df = spark.createDataFrame(rows, "g int, h string, x double, y double")
+    sums = linear_sums(df, F.col("y"), {"x": F.col("x")}, by=["g", "h"])
+    assert set(sums) == {(None, "a"), (1, "a")}
+    xtx, xty, yty, n = sums[(None, "a")]
+    assert (xtx.tolist(), xty.tolist(), yty, n) == ([[2.0, 4.0], [4.0, 10.0]], [6.0, 14.0], 20.0, 2)
