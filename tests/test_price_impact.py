@@ -159,6 +159,19 @@ def test_overlong_epoch_values_do_not_parse(spark):
     assert found[0] is not None and found[1:] == [None, None, None]
 
 
+def test_comparison_fits_each_data_set_once(clean, monkeypatch):
+    """The original rows and three refutations: a propensity model and the cross-fitted ones for each."""
+    fitted = []
+
+    def counted(*args, **kwargs):
+        fitted.append(args)
+        return fit_logistic(*args, **kwargs)
+
+    monkeypatch.setattr(pi, "fit_logistic", counted)
+    pi.learner_comparison(clean.where("trade_id % 4 = 0"))
+    assert len(fitted) == 2 * 4
+
+
 def test_cross_fitted_models_equal_models_of_the_other_folds(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=300)
