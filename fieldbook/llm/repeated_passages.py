@@ -157,7 +157,7 @@ def _bit_map(repeated: DataFrame) -> np.ndarray:
 
     slots = repeated.select(slot.alias("slot"), F.shiftright(slot, SEGMENT_BITS).alias("segment")).distinct()
     bits = np.zeros((1 << (FILTER_BITS - SEGMENT_BITS), 1 << (SEGMENT_BITS - 3)), np.uint8)
-    for row in slots.groupBy("segment").applyInArrow(segment, "segment long, bits binary").toLocalIterator():
+    for row in slots.groupBy("segment").applyInArrow(segment, "segment long, bits binary").collect():
         bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
 
@@ -199,7 +199,7 @@ def repeated_spans(docs: DataFrame, k: int) -> DataFrame:
     repeated = _minimiser_counts(docs, k).checkpoint()
     total = repeated.agg(F.sum("n")).first()[0] or 0
     hot = max(HOT_LEAST, total * HOT_PART)
-    spread = {r["minimiser"]: int(r["n"] // hot) + 1 for r in repeated.where(F.col("n") > hot).toLocalIterator()}
+    spread = {r["minimiser"]: int(r["n"] // hot) + 1 for r in repeated.where(F.col("n") > hot).collect()}
     known = spark.sparkContext.broadcast((_bit_map(repeated), spread))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,6 +97,25 @@ def test_repeated_windows_match_counting_all_windows(docs, monkeypatch, hot):
     assert sum(r.text is None for r in cut) == 2
 
 
+def test_repeats_are_marked_in_few_jobs_whatever_the_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    minimisers = spark.range(3000).select((F.col("id") * 1_000_003).alias("minimiser"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("marking", "")
+        bits = repeated_passages._bit_map(minimisers)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("marking")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    slots = {i * 1_000_003 % 2**repeated_passages.FILTER_BITS for i in range(3000)}
+    assert np.flatnonzero(np.unpackbits(bits)).tolist() == sorted(slots)
+    assert 0 < len(jobs) < 10
+
+
 def test_water_filling_meets_targets(spark, docs):
     plan = mixing.mix_plan(docs).fillna(-1).toPandas()
     sources = plan.drop_duplicates("source_size")
