@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fieldbook.llm.near_duplicates import forest_within
 from fieldbook.llm.rows import whole_groups
 from fieldbook.operators.components import connected_components
-from fieldbook.session import checkpoint_dir
+from fieldbook.session import checkpoint_alone, checkpoint_dir
 
 SEED = 20160
 SAMPLES = 128
@@ -147,7 +147,7 @@ def _shared_bands(prints: DataFrame) -> DataFrame:
     members = [F.bit_xor(F.xxhash64(F.lit(side), "id", "second")).alias(side) for side in ("a", "b")]
     met = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("second").alias("least"), *members)
     single = met.where("n > 1 and least = 0").groupBy("n", "a", "b").agg(F.min("band").alias("band"))
-    shared = single.select("band", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))
+    shared = checkpoint_alone(single.select("band", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
     own, other = F.pmod("id", "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     met = banded.join(shared, "band").select("band", "id", "second", own.alias("own"), other.alias("other"))
     tile = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
@@ -178,7 +178,7 @@ def fingerprint_groups(prints: DataFrame, least: float = 0.7) -> DataFrame:
 
     tiles = _shared_bands(prints.select("fingerprint").distinct())
     links = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "u string, v string")
-    return connected_components(links).withColumnsRenamed({"node": "fingerprint", "component": "group"})
+    return connected_components(checkpoint_alone(links)).withColumnsRenamed({"node": "fingerprint", "component": "group"})
 
 
 def with_group(rows: DataFrame, least: float = 0.7) -> DataFrame:
