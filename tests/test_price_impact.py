@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fieldbook.operators import least_squares
 from fieldbook.operators.least_squares import linear_sums
 from fieldbook.operators.logistic import fit_logistic
 from fieldbook.plans import price_impact as pi
@@ -172,6 +173,22 @@ def test_comparison_fits_each_data_set_once(clean, monkeypatch):
     assert len(fitted) == 2 * 4
 
 
+def test_learners_share_the_sums_of_their_linear_models(clean, monkeypatch):
+    """One pass for all outcome models, and one for the doubly robust learner's last regression."""
+    passes = []
+
+    def counted(*args, **kwargs):
+        passes.append(args)
+        return linear_sums(*args, **kwargs)
+
+    monkeypatch.setattr(pi, "linear_sums", counted)
+    monkeypatch.setattr(least_squares, "linear_sums", counted)
+    effects = pi.learner_effects(pi.Design(clean)).toPandas()
+    assert len(passes) == 2
+    # Regressing the imputed effects on the covariates of the arm models gives back the difference of these models.
+    assert np.allclose(effects["x_learner"], effects["t_learner"], rtol=1e-6, atol=1e-9)
+
+
 def test_cross_fitted_models_equal_models_of_the_other_folds(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=300)
